@@ -43,6 +43,7 @@ class DeliveryReplay:
         spec: TableSpec,
         stored: DataFrame | None = None,
         max_broadcast_deliveries: int = MAX_BROADCAST_DELIVERIES,
+        deliveries_bounded: bool | None = None,
     ):
         self.spec = spec
         self.key = spec.key
@@ -50,6 +51,8 @@ class DeliveryReplay:
         self.deliveries = deliveries.select(*spec.all_columns)
         self.stored = stored.select(*spec.all_columns) if stored is not None else None
         self.max_broadcast_deliveries = max_broadcast_deliveries
+        if deliveries_bounded is not None:
+            self._deliveries_bounded = deliveries_bounded
 
     # -- building blocks -------------------------------------------------
     def _row(self) -> Column:
@@ -74,8 +77,7 @@ class DeliveryReplay:
 
     @cached_property
     def _deliveries_bounded(self) -> bool:
-        n = self.deliveries.select(*_DELIVERY).distinct().limit(self.max_broadcast_deliveries + 1).count()
-        return n <= self.max_broadcast_deliveries
+        return delivery_counts({"t": self.deliveries}, self.max_broadcast_deliveries)["t"] <= self.max_broadcast_deliveries
 
     def _without_rejected(self, df: DataFrame) -> DataFrame:
         rejected = F.broadcast(self.rejected) if self._deliveries_bounded else self.rejected
@@ -227,6 +229,19 @@ class DeliveryReplay:
         return nulls.unionByName(conflicts).select(F.lit(self.spec.name).alias("table"), "*")
 
 
+def delivery_counts(landed: dict[str, DataFrame], cap: int = MAX_BROADCAST_DELIVERIES) -> dict[str, int]:
+    """Number of deliveries per table (counted up to ``cap + 1``), in one job over two columns."""
+    frames = [
+        df.select(*_DELIVERY).distinct().limit(cap + 1).groupBy().agg(F.count(F.lit(1)).alias("n"))
+        .select(F.lit(name).alias("t"), "n")
+        for name, df in landed.items()
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return {r["t"]: r["n"] for r in out.collect()}
+
+
 def in_force_at(valid_from: Column, valid_to: Column, cutoff: Column) -> Column:
     """A version stored by deliveries landed strictly before ``cutoff``."""
     return (valid_from < cutoff) & (valid_to.isNull() | (valid_to >= cutoff))

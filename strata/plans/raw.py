@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators.replay import DeliveryReplay
+from strata.operators.replay import MAX_BROADCAST_DELIVERIES, DeliveryReplay, delivery_counts
 from strata.sources.landing import read_landed
 from strata.specs import TABLES
 
@@ -16,6 +16,14 @@ class RawLayer:
         self.landed = landed
         self.stored = stored or {}
         self._replays: dict[str, DeliveryReplay] = {}
+        self._bounded: dict[str, bool] | None = None
+
+    def _deliveries_bounded(self, table: str) -> bool:
+        """Whether a table's rejected deliveries may be broadcast; checked for all tables in one job."""
+        if self._bounded is None:
+            counts = delivery_counts(self.landed)
+            self._bounded = {t: n <= MAX_BROADCAST_DELIVERIES for t, n in counts.items()}
+        return self._bounded[table]
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, tables=None) -> "RawLayer":
@@ -24,7 +32,10 @@ class RawLayer:
 
     def replay(self, table: str) -> DeliveryReplay:
         if table not in self._replays:
-            self._replays[table] = DeliveryReplay(self.landed[table], TABLES[table], self.stored.get(table))
+            self._replays[table] = DeliveryReplay(
+                self.landed[table], TABLES[table], self.stored.get(table),
+                deliveries_bounded=self._deliveries_bounded(table),
+            )
         return self._replays[table]
 
     def state(self, table: str) -> DataFrame:
