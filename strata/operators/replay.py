@@ -30,7 +30,7 @@ from strata.specs import LANDED_AT, SOURCE_FILE, TableSpec
 _DELIVERY = [SOURCE_FILE, LANDED_AT]
 
 # Rejected deliveries are broadcast when the number of deliveries (bounded by
-# the landing-file layout, not by the data volume) is at most this.
+# the landing-file layout, not by the data volume) is known to be at most this.
 MAX_BROADCAST_DELIVERIES = 2_000_000
 
 
@@ -75,11 +75,15 @@ class DeliveryReplay:
         """(SourceFile, LandedAt) of every delivery holding conflicting rows for one key."""
         return self.per_key.where("_conflict").select(*_DELIVERY).distinct()
 
-    @cached_property
-    def _deliveries_bounded(self) -> bool:
-        return delivery_counts({"t": self.deliveries}, self.max_broadcast_deliveries)["t"] <= self.max_broadcast_deliveries
+    _deliveries_bounded = None
 
     def _without_rejected(self, df: DataFrame) -> DataFrame:
+        """Drop rows of rejected deliveries.
+
+        With a checked bound on the number of deliveries the rejected set is
+        broadcast; otherwise the planner chooses from its measured size at run
+        time (adaptive execution turns the join into a broadcast when it is small).
+        """
         rejected = F.broadcast(self.rejected) if self._deliveries_bounded else self.rejected
         return df.join(rejected, _DELIVERY, "left_anti")
 

@@ -12,14 +12,22 @@ from strata.specs import TABLES
 class RawLayer:
     """Landed tables and their replayed raw states, built lazily per table."""
 
-    def __init__(self, landed: dict[str, DataFrame], stored: dict[str, DataFrame] | None = None):
+    def __init__(self, landed: dict[str, DataFrame], stored: dict[str, DataFrame] | None = None,
+                 check_delivery_bound: bool = True):
         self.landed = landed
         self.stored = stored or {}
+        self.check_delivery_bound = check_delivery_bound
         self._replays: dict[str, DeliveryReplay] = {}
         self._bounded: dict[str, bool] | None = None
 
-    def _deliveries_bounded(self, table: str) -> bool:
-        """Whether a table's rejected deliveries may be broadcast; checked for all tables in one job."""
+    def _deliveries_bounded(self, table: str) -> bool | None:
+        """Whether a table's rejected deliveries may be broadcast.
+
+        Checked for all tables in one job when asked for; otherwise (None) the
+        planner decides from run-time sizes.
+        """
+        if not self.check_delivery_bound:
+            return None
         if self._bounded is None:
             counts = delivery_counts(self.landed)
             self._bounded = {t: n <= MAX_BROADCAST_DELIVERIES for t, n in counts.items()}

@@ -213,3 +213,100 @@ ORACLE_SQL: dict[str, str] = {
     "namesake_customers": NAMESAKE_CUSTOMERS_SQL,
     "bronze_stream_ingest": BRONZE_STREAM_INGEST_SQL,
 }
+
+
+def _versions_cte(table: str, compare: list[str]) -> str:
+    """Applied keyed rows of a table with the row stored just before (window over each key)."""
+    spec = TABLES[table]
+    k = spec.key
+    cols = ", ".join(spec.all_columns)
+    prev = ", ".join(f"lag({c}) OVER w AS prev_{c}" for c in compare)
+    return f"""v_{table} AS (
+  WITH d AS (SELECT DISTINCT {cols} FROM {table}),
+  bad AS (SELECT DISTINCT SourceFile, LandedAt FROM
+          (SELECT SourceFile, LandedAt, {k} FROM d WHERE {k} IS NOT NULL GROUP BY ALL HAVING count(*) > 1)),
+  ok AS (SELECT d.* FROM d ANTI JOIN bad USING (SourceFile, LandedAt) WHERE {k} IS NOT NULL)
+  SELECT *, {prev}, row_number() OVER w AS seq FROM ok
+  WINDOW w AS (PARTITION BY {k} ORDER BY LandedAt, SourceFile))"""
+
+
+def _differs(compare: list[str]) -> str:
+    return " OR ".join(f"{c} IS DISTINCT FROM prev_{c}" for c in compare)
+
+
+_CUSTOMER_ATTRS = ["CustomerName", "ContractName", "City", "Country"]
+
+PRODUCT_PRICE_HISTORY_SQL = "WITH " + _versions_cte("products", ["Price"]) + f"""
+SELECT ProductID, Price, LandedAt AS valid_from,
+       lead(LandedAt) OVER (PARTITION BY ProductID ORDER BY LandedAt, SourceFile) AS valid_to
+FROM v_products WHERE seq = 1 OR {_differs(['Price'])}"""
+
+CUSTOMER_VERSION_HISTORY_SQL = "WITH " + _versions_cte("customers", _CUSTOMER_ATTRS) + f"""
+SELECT CustomerID, CustomerName, ContractName, City, Country, LandedAt AS valid_from,
+       lead(LandedAt) OVER (PARTITION BY CustomerID ORDER BY LandedAt, SourceFile) AS valid_to
+FROM v_customers WHERE seq = 1 OR {_differs(_CUSTOMER_ATTRS)}"""
+
+CUSTOMER_CHANGE_DETECT_SQL = "WITH " + _versions_cte("customers", _CUSTOMER_ATTRS) + f"""
+SELECT SourceFile, LandedAt, CustomerID,
+       CASE WHEN seq = 1 THEN 'new' WHEN {_differs(_CUSTOMER_ATTRS)} THEN 'changed' ELSE 'unchanged' END AS change_type
+FROM v_customers"""
+
+LATE_ROWS_BY_MONTH_SQL = SILVER_CTE + """
+SELECT strftime(OrderDate, '%Y-%m') AS YearMonth, count(*) AS lines,
+       count(*) FILTER (WHERE CAST(LandedAt AS DATE) > last_day(OrderDate)) AS late_lines,
+       CAST(sum(LineRevenue) FILTER (WHERE CAST(LandedAt AS DATE) > last_day(OrderDate)) AS DECIMAL(38,2)) AS late_revenue,
+       count(*) FILTER (WHERE CAST(LandedAt AS DATE) > last_day(OrderDate)) / count(*) AS late_share
+FROM s_master WHERE OrderDate IS NOT NULL GROUP BY ALL"""
+
+ORPHAN_LINE_REPORT_SQL = RAW_STATES_CTE + """
+SELECT * FROM (
+  SELECT d.OrderDetailID, d.OrderID, d.ProductID, d.LandedAt,
+         NOT EXISTS (SELECT 1 FROM b_order_headers o WHERE o.OrderID = d.OrderID) AS missing_order,
+         NOT EXISTS (SELECT 1 FROM b_products p WHERE p.ProductID = d.ProductID) AS missing_product
+  FROM b_ordersdetails d) WHERE missing_order OR missing_product"""
+
+SUPPLIER_COUNTRY_REVENUE_SQL = SILVER_CTE + f"""
+SELECT SupplierCountry, {_REV} AS TotalRevenue, {_QTY} AS TotalQuantity, count(DISTINCT ProductID) AS Products,
+       {_ORD} AS TotalOrders FROM s_items GROUP BY ALL"""
+
+CATEGORY_MONTHLY_REVENUE_SQL = SILVER_CTE + f"""
+SELECT strftime(OrderDate, '%Y-%m') AS YearMonth, CategoryName, {_REV} AS TotalRevenue, {_QTY} AS TotalItemsSold,
+       {_ORD} AS TotalOrders FROM s_master GROUP BY ALL"""
+
+COUNTRY_MONTHLY_REVENUE_SQL = SILVER_CTE + f"""
+SELECT CustomerCountry, strftime(OrderDate, '%Y-%m') AS YearMonth, {_REV} AS TotalRevenue, {_ORD} AS TotalOrders
+FROM s_master GROUP BY ALL"""
+
+KEY_VALIDATION_SQL = "\nUNION ALL ".join(
+    f"""SELECT '{t}' AS "table", SourceFile, LandedAt, 'null_key' AS issue, CAST(NULL AS BIGINT) AS key_value, count(*) AS rows
+FROM {t} WHERE {TABLES[t].key} IS NULL GROUP BY ALL
+UNION ALL
+SELECT '{t}', SourceFile, LandedAt, 'conflicting_key', {TABLES[t].key}, count(*) FROM {t} x WHERE {TABLES[t].key} IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT ({', '.join(TABLES[t].value_columns)})) > 1
+   OR (count(DISTINCT ({', '.join(TABLES[t].value_columns)})) = 1 AND count(*) > count(({', '.join(TABLES[t].value_columns)})))"""
+    for t in TABLES
+)
+
+RESENT_FILE_REPORT_SQL = "\nUNION ALL ".join(
+    f"""SELECT '{t}' AS "table", SourceFile, count(*) AS landings, min(LandedAt) AS first_landed_at,
+       max(LandedAt) AS last_landed_at, arg_min(n, LandedAt) AS rows_first,
+       count(DISTINCT fp) = 1 AS same_rows
+FROM (SELECT SourceFile, LandedAt, count(*) AS n,
+             list_sort(list(CAST(({', '.join(TABLES[t].column_names)}) AS VARCHAR))) AS fp
+      FROM {t} GROUP BY SourceFile, LandedAt)
+GROUP BY SourceFile HAVING count(*) >= 2"""
+    for t in TABLES
+)
+
+ORACLE_SQL.update({
+    "product_price_history": PRODUCT_PRICE_HISTORY_SQL,
+    "customer_version_history": CUSTOMER_VERSION_HISTORY_SQL,
+    "customer_change_detect": CUSTOMER_CHANGE_DETECT_SQL,
+    "late_rows_by_month": LATE_ROWS_BY_MONTH_SQL,
+    "orphan_line_report": ORPHAN_LINE_REPORT_SQL,
+    "supplier_country_revenue": SUPPLIER_COUNTRY_REVENUE_SQL,
+    "category_monthly_revenue": CATEGORY_MONTHLY_REVENUE_SQL,
+    "country_monthly_revenue": COUNTRY_MONTHLY_REVENUE_SQL,
+    "landing_key_validation": KEY_VALIDATION_SQL,
+    "resent_file_report": RESENT_FILE_REPORT_SQL,
+})
