@@ -310,3 +310,77 @@ ORACLE_SQL.update({
     "landing_key_validation": KEY_VALIDATION_SQL,
     "resent_file_report": RESENT_FILE_REPORT_SQL,
 })
+
+
+def _appended_cte(table: str, resume: tuple[str, str] | None = None) -> str:
+    """Rows of each file's first landing with the run that appended them."""
+    day = "CAST(f.first_at AS DATE)"
+    run = day if resume is None else (
+        f"CASE WHEN {day} > DATE '{resume[0]}' AND {day} < DATE '{resume[1]}' THEN DATE '{resume[1]}' ELSE {day} END")
+    return f"""a_{table} AS (
+  SELECT x.*, {run} AS run_date FROM {table} x
+  JOIN (SELECT SourceFile, min(LandedAt) AS first_at FROM {table} GROUP BY SourceFile) f
+    ON x.SourceFile = f.SourceFile AND x.LandedAt = f.first_at)"""
+
+
+STREAM_CTE = "WITH " + ",\n".join(_appended_cte(t) for t in TABLES) + f""",
+st_orders AS (
+  SELECT o.OrderID, {_iso_date('o.OrderDate')} AS OrderDate, c.CustomerName, c.ContractName AS ContactName,
+         c.City AS CustomerCity, c.Country AS CustomerCountry,
+         CASE WHEN e.EmployeeID IS NOT NULL THEN concat_ws(' ', e.FirstName, e.LastName) END AS EmployeeName,
+         s.ShipperName, o.SourceFile, o.LandedAt, o.run_date
+  FROM a_order_headers o
+  LEFT JOIN a_customers c ON o.CustomerID = c.CustomerID AND c.run_date <= o.run_date
+  LEFT JOIN a_employees e ON o.EmployeeID = e.EmployeeID AND e.run_date <= o.run_date
+  LEFT JOIN a_shippers s ON o.ShipperID = s.ShipperID AND s.run_date <= o.run_date),
+st_items AS (
+  SELECT d.ProductID, d.OrderDetailID, d.OrderID, d.Quantity, p.ProductName, p.Unit, p.Price, c.CategoryName,
+         c.DescriptionText AS Description, su.SuppliersName AS SupplierName, su.City AS SupplierCity,
+         su.Country AS SupplierCountry, CAST(p.Price * d.Quantity AS DECIMAL(38,2)) AS LineRevenue,
+         d.SourceFile, d.LandedAt, d.run_date
+  FROM a_ordersdetails d
+  LEFT JOIN a_products p ON d.ProductID = p.ProductID AND p.run_date <= d.run_date
+  LEFT JOIN a_categories c ON p.CategoryID = c.CategoryID AND c.run_date <= d.run_date
+  LEFT JOIN a_suppliers su ON p.SuppliersID = su.SupplierID AND su.run_date <= d.run_date),
+st_master AS (
+  SELECT i.*, o.OrderDate FROM st_items i LEFT JOIN st_orders o ON i.OrderID = o.OrderID)
+"""
+
+SILVER_ORDERS_STREAM_SQL = STREAM_CTE + "SELECT * FROM st_orders"
+SILVER_ORDER_ITEMS_STREAM_SQL = STREAM_CTE + "SELECT * FROM st_items"
+STREAM_SALES_OVERVIEW_SQL = STREAM_CTE + f"""
+SELECT CAST(year(OrderDate) AS INT) AS Year, CAST(month(OrderDate) AS INT) AS Month,
+       strftime(OrderDate, '%Y-%m') AS YearMonth, {_REV} AS TotalRevenue, {_ORD} AS TotalOrders,
+       {_QTY} AS TotalItemsSold, {_half_up('sum(LineRevenue)', 'count(LineRevenue)')} AS AvgOrderValue
+FROM st_master GROUP BY ALL"""
+
+STREAM_RESTART_RESUME_SQL = "WITH " + ",\n".join(_appended_cte(t, ("2024-01-01", "2024-01-10")) for t in TABLES) + \
+    "\n" + "\nUNION ALL ".join(
+        f"SELECT '{t}' AS \"table\", SourceFile, run_date, count(*) AS rows_appended FROM a_{t} GROUP BY ALL"
+        for t in TABLES)
+
+DEDUP_ORDER_LINES_SQL = "WITH " + _appended_cte("ordersdetails") + """
+SELECT OrderDetailID, OrderID, ProductID, Quantity, SourceFile, LandedAt FROM (
+  SELECT *, row_number() OVER (PARTITION BY OrderDetailID ORDER BY LandedAt, SourceFile, OrderID NULLS FIRST,
+                               ProductID NULLS FIRST, Quantity NULLS FIRST) AS rn
+  FROM a_ordersdetails WHERE OrderDetailID IS NOT NULL) WHERE rn = 1"""
+
+LATE_LOOKUP_BACKFILL_SQL = "WITH " + ",\n".join(
+    _appended_cte(t) for t in ("order_headers", "customers", "ordersdetails", "products")) + """
+SELECT 'customer' AS lookup, o.OrderID AS fact_id, o.CustomerID AS dim_id, o.run_date AS fact_run_date,
+       f.first_run AS dim_run_date, o.SourceFile
+FROM a_order_headers o JOIN (SELECT CustomerID, min(run_date) AS first_run FROM a_customers GROUP BY 1) f
+  ON o.CustomerID = f.CustomerID WHERE f.first_run > o.run_date
+UNION ALL
+SELECT 'product', d.OrderDetailID, d.ProductID, d.run_date, f.first_run, d.SourceFile
+FROM a_ordersdetails d JOIN (SELECT ProductID, min(run_date) AS first_run FROM a_products GROUP BY 1) f
+  ON d.ProductID = f.ProductID WHERE f.first_run > d.run_date"""
+
+ORACLE_SQL.update({
+    "silver_orders_stream": SILVER_ORDERS_STREAM_SQL,
+    "silver_order_items_stream": SILVER_ORDER_ITEMS_STREAM_SQL,
+    "stream_gold_sales_overview": STREAM_SALES_OVERVIEW_SQL,
+    "stream_restart_resume": STREAM_RESTART_RESUME_SQL,
+    "dedup_order_lines_stream": DEDUP_ORDER_LINES_SQL,
+    "late_lookup_backfill": LATE_LOOKUP_BACKFILL_SQL,
+})
