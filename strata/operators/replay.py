@@ -44,6 +44,7 @@ class DeliveryReplay:
         stored: DataFrame | None = None,
         max_broadcast_deliveries: int = MAX_BROADCAST_DELIVERIES,
         deliveries_bounded: bool | None = None,
+        keep=None,
     ):
         self.spec = spec
         self.key = spec.key
@@ -53,6 +54,8 @@ class DeliveryReplay:
         self.max_broadcast_deliveries = max_broadcast_deliveries
         if deliveries_bounded is not None:
             self._deliveries_bounded = deliveries_bounded
+        # keep(name, df) -> df may store an intermediate result and return it read back.
+        self._keep = keep
 
     # -- building blocks -------------------------------------------------
     def _row(self) -> Column:
@@ -62,13 +65,14 @@ class DeliveryReplay:
     def per_key(self) -> DataFrame:
         """One row per delivery and non-NULL key: the row, a conflict flag and the row count."""
         row = self._row()
-        return (
+        df = (
             self.deliveries.where(F.col(self.key).isNotNull())
             .groupBy(*_DELIVERY, self.key)
             .agg(F.min(row).alias("_row"), F.max(row).alias("_hi"), F.count(F.lit(1)).alias("_rows"))
             .withColumn("_conflict", ~F.col("_row").eqNullSafe(F.col("_hi")))
             .drop("_hi")
         )
+        return self._keep("per_key", df) if self._keep else df
 
     @cached_property
     def rejected(self) -> DataFrame:

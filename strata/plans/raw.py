@@ -63,9 +63,13 @@ class RawLayer:
 
     def replay(self, table: str) -> DeliveryReplay:
         if table not in self._replays:
+            keep = None
+            if self._spark is not None and not self.stored:
+                def keep(name, df, table=table):
+                    return self._written(table, name, df)
             self._replays[table] = DeliveryReplay(
                 self.landed[table], TABLES[table], self.stored.get(table),
-                deliveries_bounded=self._deliveries_bounded(table),
+                deliveries_bounded=self._deliveries_bounded(table), keep=keep,
             )
         return self._replays[table]
 
@@ -73,14 +77,21 @@ class RawLayer:
         """The stored raw table after every delivery: latest version per key, nothing deleted."""
         if self._spark is None or self.stored:
             return self.replay(table).state()
+        key = (_signature(self._spark, self._paths[table]), "state")
+        if _WRITTEN.get(key) is None or not _exists(self._spark, _WRITTEN[key] + "/_SUCCESS"):
+            return self._written(table, "state", self.replay(table).state())
+        return self._spark.read.parquet(_WRITTEN[key])
+
+    def _written(self, table: str, name: str, df: DataFrame) -> DataFrame:
+        """``df`` written once per version of the table's landed input, read back."""
         from strata.session import work_dir
 
         spark = self._spark
-        key = _signature(spark, self._paths[table])
+        key = (_signature(spark, self._paths[table]), name)
         path = _WRITTEN.get(key)
         if path is None or not _exists(spark, path + "/_SUCCESS"):
-            path = work_dir(spark, f"raw-{table}") + "/state"
-            self.replay(table).state().write.parquet(path)
+            path = work_dir(spark, f"raw-{table}-{name}") + "/data"
+            df.write.parquet(path)
             _WRITTEN[key] = path
         return spark.read.parquet(path)
 
