@@ -114,3 +114,11 @@ def test_quarantine_law_and_reconciliation(spark, sf001):
     assert good.count() + bad == items
     assert good.where("LineRevenue <= 0").count() == 0
     assert all(r.matches for r in published.gold_mart_reconciliation(spark, sf001).collect())
+
+
+def test_batch_job_records_rule_counts(spark, sf0001):
+    job = DailyBatchJob(spark, tempfile.mkdtemp(prefix="wh-"))
+    job.run(read_all_landed(spark, sf0001))
+    stored = {(r.table, r.rule): r.failed for r in job.store.read("silver", "rule_counts").collect()}
+    want = {r.rule: r.failed for r in published.expect_order_items_rules(spark, sf0001).collect()}
+    assert {k[1]: v for k, v in stored.items() if k[0] == "order_items_enriched"} == want

@@ -84,3 +84,14 @@ def test_incremental_equals_all_at_once(spark, deliveries):
     assert _state(two_runs) == _state(DeliveryReplay(deliveries, SHIPPERS))
     totals = [r.total_rows for r in two_runs.report().orderBy("LandedAt").collect()]
     assert totals == [6, 7]
+
+
+def test_key_quarantine_holds_the_offending_rows(deliveries):
+    from strata.plans.landing_reports import key_quarantine
+
+    r = DeliveryReplay(deliveries, SHIPPERS)
+    rows = key_quarantine(deliveries, r).collect()
+    assert sorted((x.SourceFile, x.ShipperID, x.issue) for x in rows if x.issue == "conflicting_key") == [
+        ("shippers/c.csv", 2, "conflicting_key"), ("shippers/c.csv", 2, "conflicting_key"),
+    ]
+    assert sum(1 for x in rows if x.issue == "null_key") == 3
