@@ -56,3 +56,40 @@ def table_sizes(s: StreamedTables) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def _split_late(facts: DataFrame, dims: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """(facts whose key had landed by their run or never lands, facts whose key landed only later)."""
+    first = dims.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("run_date").alias("__first_run"))
+    tagged = facts.join(first, key, "left")
+    late = F.coalesce(F.col("__first_run") > F.col("run_date"), F.lit(False))
+    return tagged.where(~late).drop("__first_run"), tagged.where(late).drop("__first_run")
+
+
+def _relookup(late: DataFrame) -> DataFrame:
+    """Late facts prepared for a lookup against every dimension row known now."""
+    return late.withColumnRenamed("run_date", "repair_run_date")
+
+
+def repaired_orders(appended: dict[str, DataFrame]) -> DataFrame:
+    """Streamed orders, with the rows whose customer landed after them looked up again with what is known now."""
+    from strata.plans import silver
+
+    a = appended
+    on_time, late = _split_late(a["order_headers"], a["customers"], "CustomerID")
+    dims = (a["customers"].drop("run_date"), a["employees"].drop("run_date"), a["shippers"].drop("run_date"))
+    kept = silver.orders_enriched(on_time, a["customers"], a["employees"], a["shippers"])
+    fixed = silver.orders_enriched(_relookup(late), *dims).withColumnRenamed("repair_run_date", "run_date")
+    return kept.unionByName(fixed)
+
+
+def repaired_order_items(appended: dict[str, DataFrame]) -> DataFrame:
+    """Streamed order lines, with the rows whose product landed after them looked up again with what is known now."""
+    from strata.plans import silver
+
+    a = appended
+    on_time, late = _split_late(a["ordersdetails"], a["products"], "ProductID")
+    dims = (a["products"].drop("run_date"), a["categories"].drop("run_date"), a["suppliers"].drop("run_date"))
+    kept = silver.order_items_enriched(on_time, a["products"], a["categories"], a["suppliers"])
+    fixed = silver.order_items_enriched(_relookup(late), *dims).withColumnRenamed("repair_run_date", "run_date")
+    return kept.unionByName(fixed)

@@ -141,6 +141,15 @@ class IncrementalJob:
         for name, df in gold.all_marts(items, silver.sales_master(items, orders)).items():
             self.store.write("gold", name, df)
 
+    def repair_late_lookups(self) -> None:
+        """Write repaired copies of the streamed silver tables in which facts whose customer or
+        product landed after them carry the lookups known now."""
+        from strata.streaming.backfill import repaired_order_items, repaired_orders
+
+        appended = {t: self._raw_static(t) for t in TABLES}
+        self.store.write("silver", "orders_enriched_repaired", repaired_orders(appended))
+        self.store.write("silver", "order_items_enriched_repaired", repaired_order_items(appended))
+
     def run(self, run_date: dt.date) -> None:
         self.ingest(run_date)
         self.enrich()
