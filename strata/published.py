@@ -397,23 +397,20 @@ def csv_landing_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return csv_landing.read_landing_files(spark, root, spec)
 
 
-def landing_schema_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Land every table's files as CSV, infer each folder's schema once, store it, and reuse it.
+def landing_schema_report(spark: SparkSession, landing_root: str, tables=None) -> DataFrame:
+    """Infer each landing folder's CSV schema once, store it beside the data, and reuse it.
 
-    One row per table and column of the stored schema, with whether a second
-    lookup was served from the store.
+    ``landing_root`` holds one folder of landing files per table.  One row per
+    table and column of the stored schema, with whether a second lookup was
+    served from the store.
     """
-    from strata.session import work_dir
     from strata.sources import csv_landing
-    from strata.streaming.runs import appended_rows
 
-    root = work_dir(spark, "landing")
     rows = []
-    for name, df in read_all_landed(spark, folder).items():
-        spec = TABLES[name]
-        csv_landing.write_landing_files(appended_rows(df), root, spec)
-        location = f"{root}/_schemas/{name}"
-        schema, _ = csv_landing.schema_for(spark, f"{root}/{name}", location)
-        _, reused = csv_landing.schema_for(spark, f"{root}/{name}", location)
+    for name in tables or TABLES:
+        folder = f"{landing_root.rstrip('/')}/{name}"
+        location = f"{landing_root.rstrip('/')}/_schemas/{name}"
+        schema, _ = csv_landing.schema_for(spark, folder, location)
+        _, reused = csv_landing.schema_for(spark, folder, location)
         rows += [(name, f.name, i + 1, f.dataType.simpleString(), reused) for i, f in enumerate(schema.fields)]
     return spark.createDataFrame(rows, "table string, column_name string, position int, data_type string, reused boolean")
