@@ -142,9 +142,10 @@ class DeliveryReplay:
         The window holds the versions of one key: at most one per delivery.
         """
         w = Window.partitionBy(self.key).orderBy("_seq", LANDED_AT, SOURCE_FILE)
-        return self.applied.select(
+        df = self.applied.select(
             "*", F.lag("_row").over(w).alias("_prev"), F.lead(LANDED_AT).over(w).alias("_next_from")
         )
+        return self._keep("versions", df) if self._keep else df
 
     def report(self, table: str | None = None) -> DataFrame:
         """One row per delivery: status, incoming_rows, new_rows, total_rows (after the delivery)."""
@@ -176,7 +177,7 @@ class DeliveryReplay:
         w = Window.orderBy(LANDED_AT, SOURCE_FILE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         applied_so_far = F.sum(F.when(~F.col("_rejected"), 1).otherwise(0)).over(w)
         created = (~F.col("_rejected")) & (applied_so_far == 1) & F.lit(self.stored is None)
-        return summary.select(
+        df = summary.select(
             F.lit(table).alias("table"),
             *_DELIVERY,
             F.when(F.col("_rejected"), "rejected").when(created, "created").otherwise("merged").alias("status"),
@@ -184,6 +185,7 @@ class DeliveryReplay:
             "new_rows",
             (F.lit(base).cast("bigint") + F.sum("new_rows").over(w)).cast("bigint").alias("total_rows"),
         )
+        return self._keep(f"report-{table}", df) if self._keep else df
 
     def change_types(self, compare: list[str] | None = None) -> DataFrame:
         """Each non-NULL key of each applied delivery classified against the row stored before it.
