@@ -91,3 +91,13 @@ def employee_summary(employee_performance: DataFrame) -> DataFrame:
         "EmployeeName", "TotalRevenue", "TotalOrders", "AvgRevenuePerOrder",
         half_up_ratio("TotalRevenue", "TotalOrders").alias("RevenuePerOrder"),
     )
+
+
+def preview(df: DataFrame, n: int = 3, order=None) -> DataFrame:
+    """The first n rows in a repeatable order (by ``order``, else by every column)."""
+    return df.orderBy(*(order or [F.col(c).asc_nulls_first() for c in df.columns])).limit(n)
+
+
+def by_revenue(mart: DataFrame) -> DataFrame:
+    """A mart presented by revenue, highest first, NULL last."""
+    return mart.orderBy(F.col("TotalRevenue").desc_nulls_last())

@@ -117,10 +117,14 @@ _TYPE_NAMES = {"bigint": "bigint", "int": "int", "string": "string", "decimal(12
 
 
 def table_profile(states: dict[str, DataFrame]) -> DataFrame:
-    """Per table and column: position, type, row count and NULL count, in one pass per table."""
+    """Per table and column: position, type, row count and NULL count, in one pass per table.
+
+    Landing tables are profiled in landing column order; any other table (a
+    silver or gold table, say) in its own column order.
+    """
     frames = []
     for name, df in states.items():
-        cols = TABLES[name].all_columns
+        cols = TABLES[name].all_columns if name in TABLES else df.columns
         types = dict(df.dtypes)
         agg = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.count_if(F.col(c).isNull()).alias(f"__n{i}")
                                                           for i, c in enumerate(cols)])

@@ -9,6 +9,7 @@ import tempfile
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata import published
 from strata.specs import TABLES
@@ -90,3 +91,14 @@ def test_rule_failures(spark, folder):
     q = sorted(r.OrderDetailID for r in published.quarantine_order_items(spark, folder).collect())
     assert q == [5, 6, 8]
     assert [r.OrderID for r in published.quarantine_orders(spark, folder).collect()] == [13]
+
+
+def test_profile_of_gold_and_preview(spark, folder):
+    from strata.plans import dashboard, landing_reports
+
+    mart = published.gold_shipper_performance(spark, folder)
+    prof = {r.column_name: (r.position, r.rows, r.nulls)
+            for r in landing_reports.table_profile({"shipper_performance": mart}).collect()}
+    assert prof["ShipperName"] == (1, 2, 1)
+    top = dashboard.preview(dashboard.by_revenue(mart), 1, [F.col("TotalRevenue").desc_nulls_last()]).collect()
+    assert top[0].ShipperName == "Swift"
