@@ -32,18 +32,33 @@ def lookup(
     """
     dim_key = dim_key or fact_key
     mapping = dict(columns) if isinstance(columns, dict) else {c: c for c in columns}
-    d = dim.select(F.col(dim_key).alias("__k"), *[F.col(src).alias(dst) for src, dst in mapping.items()], *(
-        [F.col("run_date").alias("__dim_run")] if condition is not None and "run_date" in dim.columns else []
-    ))
+    d = dim.select(
+        F.lit(False).alias("__nk"), F.col(dim_key).alias("__k"),
+        *[F.col(src).alias(dst) for src, dst in mapping.items()],
+        *([F.col("run_date").alias("__dim_run")] if condition is not None and "run_date" in dim.columns else []),
+    )
     if fixed_size:
         d = F.broadcast(d)
-    f = fact.alias("f")
+    f = spread_null_keys(fact, fact_key).alias("f")
     d = d.alias("d")
-    cond = F.col(f"f.{fact_key}") == F.col("d.__k")
+    cond = (F.col("f.__nk") == F.col("d.__nk")) & (F.col("f.__jk") == F.col("d.__k"))
     if condition is not None:
         cond = cond & condition
     joined = f.join(d, cond, "left")
-    return joined.select("f.*", *[F.col(f"d.{dst}") for dst in mapping.values()])
+    return joined.select(*[F.col(f"f.{c}") for c in fact.columns], *[F.col(f"d.{dst}") for dst in mapping.values()])
+
+
+def spread_null_keys(fact: DataFrame, key: str) -> DataFrame:
+    """Add join columns (__nk, __jk) that keep rows with a NULL ``key`` out of any single partition.
+
+    A NULL key never matches, yet a plain equi-join hashes every such row to
+    one partition.  Here such rows get __nk = true (so they still match
+    nothing) and a deterministic salt from their own values as __jk, which
+    spreads them over all partitions of the shuffle.
+    """
+    k = F.col(key)
+    salt = F.xxhash64(*[F.col(c) for c in fact.columns])
+    return fact.withColumns({"__nk": k.isNull(), "__jk": F.when(k.isNull(), salt).otherwise(k.cast("bigint"))})
 
 
 def stream_lookup_condition() -> Column:

@@ -106,6 +106,4 @@ def sales_master(items: DataFrame, orders: DataFrame) -> DataFrame:
     A fact-to-fact join on OrderID: shuffled on both sides at scale, NULL or
     unknown OrderIDs keep the line with NULL header columns.
     """
-    header = orders.select(F.col("OrderID").alias("__OrderID"), *ORDER_HEADER_ATTACHED)
-    joined = items.join(header, items["OrderID"] == header["__OrderID"], "left")
-    return joined.select(*items.columns, *ORDER_HEADER_ATTACHED)
+    return lookup(items, orders, "OrderID", columns=ORDER_HEADER_ATTACHED)
