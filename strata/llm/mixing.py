@@ -81,12 +81,30 @@ def _shards(quotas: DataFrame, shards: int) -> DataFrame:
     return nodes.select(F.col("first").alias("shard"), "quota")
 
 
+def _fill(inside: DataFrame, passes: int = 5) -> DataFrame:
+    """(``at``, ``block``, ``cuts``): which documents fill the room that the target leaves in a source's last block.
+
+    Each pass takes documents in random order while they fit, and the next one goes on with those that fit what is left.
+    A document is taken if, for one of the ``cuts``, it is no larger than ``room`` and no later than ``place``.
+    """
+    block = Window.partitionBy("at", "block")
+    state = inside.withColumn("place", _place(2)).withColumn("taken", F.lit(False)).withColumn("cuts", F.array())
+    for n in range(passes):
+        free = ~F.col("taken") & (F.col("size") <= F.col("room"))
+        state = state.withColumn("sum", F.sum(F.when(free, F.col("size"))).over(block.orderBy("place", "doc_id")))
+        hit = F.coalesce(free & (F.col("sum") <= F.col("room")), F.lit(False))
+        cut = F.array(F.struct("room", F.max(F.when(hit, F.col("place"))).over(block).alias("place")))
+        state = state.select("at", "block", "doc_id", "size", "place", (F.col("taken") | hit).alias("taken"),
+                             (F.concat("cuts", cut) if n else cut).alias("cuts"),
+                             (F.col("room") - F.coalesce(F.max(F.when(hit, F.col("sum"))).over(block), F.lit(0))).alias("room"))
+    return state.groupBy("at", "block").agg(F.first("cuts").alias("cuts"))
+
+
 def draw_blocks(sized: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
-    """One row per block that the mix takes: its ``draws`` (repeat and shard), ``last_place`` and ``extra_place``.
+    """One row per block that the mix takes: its ``draws`` (repeat and shard) and ``cuts``.
 
-    Whole repeats of a source take all its blocks.  The rest of the target takes blocks in order and, in the last repeat
-    of the block that crosses it, the documents up to ``last_place`` and the one that best fills the room left (both NULL
-    for other blocks).
+    Whole repeats of a source take all its blocks.  The rest of the target takes blocks in order; of the block that
+    crosses it, the last repeat takes only the documents within the ``cuts`` (NULL for other blocks).
     """
     rows = sized.join(broadcast_if_small(targets), sized["source"].eqNullSafe(targets["source"])).select(
         targets["source"], "at", "target", "source_size", "doc_id", "size").withColumn("block", _block(F.col("source_size"), block_words))
@@ -95,17 +113,8 @@ def draw_blocks(sized: DataFrame, targets: DataFrame, block_words: int = BLOCK_W
     before = F.sum("words").over(Window.partitionBy("at").orderBy("block")) - F.col("words")
     left = F.col("target") - repeats * F.col("source_size") - before
     blocks = stored(blocks.withColumn("repeats", repeats).withColumn("left", left), "mix-blocks")
-    # The crossing block of each source, document by document.
-    crossed = blocks.where("left > 0 and left < words").select("at", "block", "left")
-    inside = rows.join(broadcast_if_small(crossed), ["at", "block"])
-    block = Window.partitionBy("at", "block")
-    ordered = inside.withColumn("place", _place(2)).withColumn("reached", F.sum("size").over(block.orderBy("place", "doc_id")))
-    fits = F.col("reached") <= F.col("left")
-    room = F.col("left") - F.coalesce(F.max(F.when(fits, F.col("reached"))).over(block), F.lit(0))
-    miss = F.abs(F.col("size") - F.col("room"))
-    cuts = ordered.withColumn("room", room).groupBy("at", "block").agg(
-        F.coalesce(F.max(F.when(fits, F.col("place"))), F.lit(-(1 << 63))).alias("last_place"),
-        F.min_by("place", F.when(~fits & (miss < F.col("room")), F.struct(miss, "place"))).alias("extra_place"))
+    crossed = blocks.where("left > 0 and left < words").select("at", "block", F.col("left").alias("room"))
+    cuts = _fill(rows.join(broadcast_if_small(crossed), ["at", "block"]).select("at", "block", "doc_id", "size", "room"))
     times = F.col("repeats") + F.when(F.col("left") > 0, 1).otherwise(0)
     drawn = (blocks.join(cuts, ["at", "block"], "left").withColumn("times", times.cast("bigint")).where("times > 0")
              .withColumn("repeat", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("times")))))
@@ -121,7 +130,7 @@ def draw_blocks(sized: DataFrame, targets: DataFrame, block_words: int = BLOCK_W
         "at", "shard", F.explode(F.sequence(F.col("end") - F.col("n") + 1, F.col("end"))).alias("slot"))
     return stored(drawn.join(slots, ["at", "slot"]).groupBy("at", "block").agg(
         F.sort_array(F.collect_list(F.struct("repeat", "shard"))).alias("draws"),
-        F.max("last_place").alias("last_place"), F.max("extra_place").alias("extra_place"), F.max("times").alias("times")), "mix-plan")
+        F.first("cuts").alias("cuts"), F.max("times").alias("times")), "mix-plan")
 
 
 def assign(sized: DataFrame, targets: DataFrame, plan: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -129,10 +138,11 @@ def assign(sized: DataFrame, targets: DataFrame, plan: DataFrame, block_words: i
     at = sized.join(broadcast_if_small(targets), sized["source"].eqNullSafe(targets["source"])).select(
         sized["*"], targets["at"], targets["source_size"], targets["target"]).withColumn("block", _block(F.col("source_size"), block_words))
     found = at.join(broadcast_if_small(plan), ["at", "block"], "left")
-    whole = F.col("last_place").isNull() | (_place(2) <= F.col("last_place")) | F.coalesce(_place(2) == F.col("extra_place"), F.lit(False))
+    within = F.exists("cuts", lambda c: (F.col("size") <= c["room"]) & (_place(2) <= F.coalesce(c["place"], F.lit(-(1 << 63)))))
+    whole = F.col("cuts").isNull() | within
     draws = F.filter(F.coalesce("draws", F.array().cast("array<struct<repeat:bigint,shard:int>>")),
                      lambda d: whole | (d["repeat"] < F.col("times")))
-    return found.withColumn("draws", draws).drop("at", "block", "last_place", "extra_place", "times")
+    return found.withColumn("draws", draws).drop("at", "block", "cuts", "times")
 
 
 def mixed(docs: DataFrame, size: Column) -> DataFrame:
