@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate, repeat
 from typing import NamedTuple
 from zlib import crc32
 
@@ -80,8 +81,8 @@ class Vocabulary(NamedTuple):
 
     def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Rank (-1 beyond the head) and class of each word."""
-        ranks = np.fromiter((self.rank.get(w, -1) for w in words), np.int64, len(words))
-        classes = np.append(self.class_of, 0)[ranks]
+        ranks = np.fromiter(map(self.rank.get, words, repeat(-1)), np.int32, len(words))
+        classes = self.class_of[ranks]  # that of an unknown word is set below
         for i in np.flatnonzero(ranks < 0):
             classes[i] = suffix_class(words[i])
         return ranks, classes
@@ -90,9 +91,13 @@ class Vocabulary(NamedTuple):
 def vocabulary(counts: DataFrame) -> Vocabulary:
     """The bounded part of a stored count table."""
     tokens_seen, words_seen = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    head = counts.orderBy(F.desc("n"), "word").limit(HEAD).toPandas()
+    # Word counts by magnitude tell from which count on at most HEAD words are left; only those are fetched.
+    magnitude = F.floor(F.log2("n") * 16).cast("int")
+    by_size = sorted(counts.groupBy(magnitude.alias("m")).agg(F.count("*").alias("v")).collect(), reverse=True)
+    within = [r["m"] for r, total in zip(by_size, accumulate(r["v"] for r in by_size)) if total <= HEAD]
+    head = counts.where(magnitude >= (within[-1] if within else 1 << 30)).toPandas().sort_values(["n", "word"], ascending=[False, True])
     names, n = [bytes(w) for w in head["word"]], head["n"].to_numpy(np.int64)
-    class_of = np.array([i if i < OWN_CLASS else suffix_class(w) for i, w in enumerate(names)], np.int64)
+    class_of = np.array([*(i if i < OWN_CLASS else suffix_class(w) for i, w in enumerate(names)), 0], np.int16)
     shared = counts.groupBy(_suffix_class(F.col("word")).alias("class")).agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()
     total = np.zeros((OWN_CLASS + SUFFIX_CLASSES, 2))
     total[:len(names)][:OWN_CLASS, 0] = n[:OWN_CLASS]
@@ -125,27 +130,30 @@ def expected_counts(model: Model, stretches: list[np.ndarray]) -> tuple[np.ndarr
     """Expected starts, moves and emissions of class sequences, and their log likelihood (forward-backward, side by side)."""
     order = sorted(stretches, key=len, reverse=True)
     sizes = np.array([len(s) for s in order])
-    seen = np.zeros((sizes[0], len(order)), np.int64)
+    active = len(order) - np.searchsorted(sizes[::-1], np.arange(sizes[0]), side="right")
+    at = np.r_[0, np.cumsum(active)]  # the rows of step t: one for each sequence that is that long
+    seen = np.empty(at[-1], np.int64)
     for i, s in enumerate(order):
-        seen[:len(s), i] = s
-    active = (sizes[None, :] > np.arange(sizes[0])[:, None]).sum(1)
-    forward, scale = np.zeros((*seen.shape, STATES)), np.ones(seen.shape)
+        seen[at[:len(s)] + i] = s
+    start, move, emit = (x.astype(np.float32) for x in model)
+    seemed = emit[seen]
+    forward, scale = np.empty_like(seemed), np.empty((at[-1], 1), np.float32)
     for t, k in enumerate(active):
-        now = (forward[t - 1, :k] @ model.move if t else model.start) * model.emit[seen[t, :k]]
-        scale[t, :k] = now.sum(1)
-        forward[t, :k] = now / scale[t, :k, None]
-    moves, later = np.zeros((STATES, STATES)), np.ones((len(order), STATES))
+        now = forward[at[t]:at[t + 1]]
+        np.multiply(forward[at[t - 1]:at[t - 1] + k] @ move if t else start, seemed[at[t]:at[t + 1]], out=now)
+        scale[at[t]:at[t + 1], 0] = now @ np.ones(STATES, np.float32)
+        now /= scale[at[t]:at[t + 1]]
+    seemed /= scale
+    moves, later = np.zeros((STATES, STATES)), np.ones((len(order), STATES), np.float32)
     for t in range(len(active) - 1, 0, -1):
         k = active[t]
-        ahead = later[:k] * model.emit[seen[t, :k]] / scale[t, :k, None]
-        moves += forward[t - 1, :k].T @ ahead
-        forward[t, :k] *= later[:k]
-        later[:k] = ahead @ model.move.T
-    forward[0] *= later
-    there = np.arange(sizes[0])[:, None] < sizes[None, :]
-    flat, weight = seen[there], forward[there]
-    emissions = np.stack([np.bincount(flat, weight[:, s], len(model.emit)) for s in range(STATES)], 1)
-    return forward[0].sum(0), moves * model.move, emissions, float(np.log(scale).sum())
+        ahead = later[:k] * seemed[at[t]:at[t + 1]]
+        moves += forward[at[t - 1]:at[t - 1] + k].T @ ahead
+        forward[at[t]:at[t + 1]] *= later[:k]
+        later[:k] = ahead @ move.T
+    forward[:at[1]] *= later
+    emissions = np.stack([np.bincount(seen, column, len(emit)) for column in np.ascontiguousarray(forward.T)], 1)
+    return forward[:at[1]].sum(0), moves * model.move, emissions, float(np.log(scale, dtype=np.float64).sum())
 
 
 def log10_likelihoods(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
@@ -173,13 +181,19 @@ def log10_likelihoods(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
 
 
 def train(texts: DataFrame, words: Vocabulary) -> Model:
-    """Baum-Welch over all tokens of ``text``; per iteration one pass, whose counts are summed by class in a shuffle."""
+    """Baum-Welch over all tokens of ``text``, stored once as classes; each pass sums its counts by class in a shuffle."""
     size = OWN_CLASS + SUFFIX_CLASSES
     share = words.frequency / max(1, words.tokens)
     model = first_model(share)
     if not words.tokens:
         return model
     sent = texts.sparkSession.sparkContext.broadcast(words)
+
+    @F.pandas_udf("binary")
+    def classes(text: pd.Series) -> pd.Series:
+        return pd.Series([sent.value.look_up(tokens(t))[1].tobytes() for t in text])
+
+    encoded = stored(texts.select(classes("text").alias("classes")), "token-classes")
     for _ in range(ITERATIONS):
         now = texts.sparkSession.sparkContext.broadcast(model)
 
@@ -194,8 +208,8 @@ def train(texts: DataFrame, words: Vocabulary) -> Model:
                 held.clear()
 
             for f in frames:
-                for t in f["text"]:
-                    c = sent.value.look_up(tokens(t))[1]
+                for row in f["classes"]:
+                    c = np.frombuffer(row, np.int16)
                     held += [c[i:i + STRETCH] for i in range(0, len(c), STRETCH)]
                     if len(held) >= _SIDE_BY_SIDE:
                         add()
@@ -205,7 +219,7 @@ def train(texts: DataFrame, words: Vocabulary) -> Model:
             used = np.flatnonzero(rows.sum(1))
             yield pd.DataFrame({"row": used, **{f"s{k}": rows[used, k] for k in range(STATES)}})
 
-        parts = texts.mapInPandas(batches, "row bigint, " + ", ".join(f"s{k} double" for k in range(STATES)))
+        parts = encoded.mapInPandas(batches, "row bigint, " + ", ".join(f"s{k} double" for k in range(STATES)))
         summed = parts.groupBy("row").agg(*[F.sum(f"s{k}").alias(f"s{k}") for k in range(STATES)]).toPandas()
         rows = np.zeros((size + STATES + 1, STATES))
         rows[summed["row"]] = summed.drop(columns="row").to_numpy()
@@ -230,8 +244,8 @@ def scored(docs: DataFrame, counts: DataFrame, words: Vocabulary, model: Model)
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         v, row = sent.value, TaskContext.get().partitionId() << 33
         for f in frames:
-            for at in range(0, len(f), 500):
-                part = f[at:at + 500]
+            for at in range(0, len(f), 2000):
+                part = f[at:at + 2000]
                 seen = [tokens(t) for t in part["text"]]
                 found = [v.look_up(s) for s in seen]
                 likely = log10_likelihoods(now.value, [classes for _, classes in found])

@@ -19,7 +19,7 @@ from strata.llm.exact import hypergeometric
 from strata.llm.text import broadcast_if_small, let, stored
 
 BLOCK_WORDS = 1_000_000
-SHARD_WORDS = 32_000_000
+SHARD_WORDS = 8_000_000
 #: A source is repeated at most so many times.
 MOST_REPEATS = 3
 
@@ -100,15 +100,20 @@ def _fill(inside: DataFrame, passes: int = 5) -> DataFrame:
     return state.groupBy("at", "block").agg(F.first("cuts").alias("cuts"))
 
 
+def _with_targets(sized: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each row with the size, target and position of its source."""
+    by_name = targets.select(F.col("source").alias("of"), "at", "source_size", "target")
+    return sized.join(broadcast_if_small(by_name), F.col("source").eqNullSafe(F.col("of"))).drop("of")
+
+
 def draw_blocks(sized: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
     """One row per block that the mix takes: its ``draws`` (repeat and shard) and ``cuts``.
 
     Whole repeats of a source take all its blocks.  The rest of the target takes blocks in order; of the block that
     crosses it, the last repeat takes only the documents within the ``cuts`` (NULL for other blocks).
     """
-    rows = sized.join(broadcast_if_small(targets), sized["source"].eqNullSafe(targets["source"])).select(
-        targets["source"], "at", "target", "source_size", "doc_id", "size").withColumn("block", _block(F.col("source_size"), block_words))
-    blocks = rows.groupBy("source", "at", "target", "source_size", "block").agg(F.sum("size").alias("words"))
+    rows = _with_targets(sized, targets).withColumn("block", _block(F.col("source_size"), block_words))
+    blocks = rows.groupBy("at", "target", "source_size", "block").agg(F.sum("size").alias("words"))
     repeats = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
     before = F.sum("words").over(Window.partitionBy("at").orderBy("block")) - F.col("words")
     left = F.col("target") - repeats * F.col("source_size") - before
@@ -135,8 +140,7 @@ def draw_blocks(sized: DataFrame, targets: DataFrame, block_words: int = BLOCK_W
 
 def assign(sized: DataFrame, targets: DataFrame, plan: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``sized`` with ``source_size``, ``target`` and ``draws``: the array of (repeat, shard) in which the mix takes the row."""
-    at = sized.join(broadcast_if_small(targets), sized["source"].eqNullSafe(targets["source"])).select(
-        sized["*"], targets["at"], targets["source_size"], targets["target"]).withColumn("block", _block(F.col("source_size"), block_words))
+    at = _with_targets(sized, targets).withColumn("block", _block(F.col("source_size"), block_words))
     found = at.join(broadcast_if_small(plan), ["at", "block"], "left")
     within = F.exists("cuts", lambda c: (F.col("size") <= c["room"]) & (_place(2) <= F.coalesce(c["place"], F.lit(-(1 << 63)))))
     whole = F.col("cuts").isNull() | within

@@ -111,7 +111,7 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE
     cluster of a row; by default equal texts form one.  A NULL text is packed as an empty one and a NULL source is a
     source of its own.  Every word of every row, repeated rows included, is in exactly one sequence.
     """
-    cluster = F.xxhash64("text") if cluster is None else cluster
+    cluster = F.xxhash64(F.coalesce("text", F.lit(""))) if cluster is None else cluster
     id_type = docs.schema["doc_id"].dataType
     schema = T.StructType([
         T.StructField("sequence_id", T.LongType()), T.StructField("n_words", T.LongType()), T.StructField("doc_ids", T.ArrayType(T.StringType())),
@@ -133,10 +133,12 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE
                 words += sum(p.words for p in new) + 1
                 if words >= WINDOW_WORDS:
                     done = packer.pack(window)
-                    yield rows(done, at)
+                    if done:
+                        yield rows(done, at)
                     at, window, words = at + len(done), [], 0
         done = packer.pack(window) + packer.open
-        yield rows(done, at)
+        if done:
+            yield rows(done, at)
 
     rows_in = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), "source", cluster.alias("cluster"))
     packed = rows_in.mapInPandas(batches, schema)

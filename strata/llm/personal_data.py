@@ -33,8 +33,8 @@ TRAINING_DOCUMENTS = 4000
 TRAINING_TOKENS = 40_000
 STEPS = 400
 ROUNDS = 8
-#: A label is accepted from this probability.
-SURE = 0.9
+#: A span takes in words from the lower probability on; one of its words must reach the higher.
+LIKELY, SURE = 0.5, 0.9
 _FEATURES = 40
 _CONTEXT = 16
 
@@ -206,9 +206,11 @@ def find(text: str, field: Field) -> list[tuple[int, int, str]]:
     if not found:
         return known
     p = field.marginals([features(t) for t in found], edges(found))
-    label = np.where(p.max(1) >= SURE, p.argmax(1), 0)
+    likely = p.max(1)
+    label = np.where(likely >= LIKELY, p.argmax(1), 0)
     spans: list[tuple[int, int, str]] = []
-    for t, y in zip(found, label):
+    surest: list[float] = []
+    for t, y, sure in zip(found, label, likely):
         if y:
             start = t.start + len(t.text) - len(t.text.lstrip(".,;:!?\"'[]|#*$%&"))
             end = t.end - len(t.text) + len(t.text.rstrip(".,;:!?\"'[]|#*$%&"))
@@ -216,9 +218,11 @@ def find(text: str, field: Field) -> list[tuple[int, int, str]]:
             joined = spans and spans[-1][2] == kind and start == spans[-1][1] + 1
             if joined and len(re.sub(r"[^0-9]", "", text[spans[-1][0]:end])) <= LONGEST.get(kind, 0):
                 spans[-1] = (spans[-1][0], end, kind)
+                surest[-1] = max(surest[-1], sure)
             elif end > start:
                 spans.append((start, end, kind))
-    added = [s for s in spans if not any(a < s[1] and s[0] < b for a, b, _ in known)]
+                surest.append(sure)
+    added = [s for s, sure in zip(spans, surest) if sure >= SURE and not any(a < s[1] and s[0] < b for a, b, _ in known)]
     return sorted(known + added, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

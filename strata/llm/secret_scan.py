@@ -40,13 +40,14 @@ def highest_entropy(s: str, window: int = WINDOW) -> float:
     counts: dict[str, int] = {}
     total, lowest = 0.0, float("inf")
     for i, c in enumerate(s):
+        if i >= window:
+            gone = s[i - window]
+            n = counts[gone]
+            counts[gone] = n - 1
+            total += _CLOGC[n - 1] - _CLOGC[n]
         n = counts.get(c, 0)
         counts[c] = n + 1
         total += _CLOGC[n + 1] - _CLOGC[n]
-        if i >= window:
-            out = counts[s[i - window]]
-            counts[s[i - window]] = out - 1
-            total += _CLOGC[out - 1] - _CLOGC[out]
         if i >= window - 1:
             lowest = min(lowest, total)
     return log2(window) - lowest / window
