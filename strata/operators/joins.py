@@ -64,17 +64,3 @@ def spread_null_keys(fact: DataFrame, key: str) -> DataFrame:
 def stream_lookup_condition() -> Column:
     """Dimension rows appended in runs up to the fact row's own run."""
     return F.col("d.__dim_run") <= F.col("f.run_date")
-
-
-# Rows a side may have to be broadcast without further thought.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``small`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The check runs the (small, aggregated) side once; beyond the bound the
-    join falls back to a shuffle join.
-    """
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small

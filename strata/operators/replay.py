@@ -29,10 +29,6 @@ from strata.specs import LANDED_AT, SOURCE_FILE, TableSpec
 
 _DELIVERY = [SOURCE_FILE, LANDED_AT]
 
-# Rejected deliveries are broadcast when the number of deliveries (bounded by
-# the landing-file layout, not by the data volume) is known to be at most this.
-MAX_BROADCAST_DELIVERIES = 2_000_000
-
 
 class DeliveryReplay:
     """Applies ``deliveries`` (landed rows of one table) on top of ``stored``."""
@@ -42,8 +38,6 @@ class DeliveryReplay:
         deliveries: DataFrame,
         spec: TableSpec,
         stored: DataFrame | None = None,
-        max_broadcast_deliveries: int = MAX_BROADCAST_DELIVERIES,
-        deliveries_bounded: bool | None = None,
         keep=None,
     ):
         self.spec = spec
@@ -51,9 +45,6 @@ class DeliveryReplay:
         self.values = spec.value_columns
         self.deliveries = deliveries.select(*spec.all_columns)
         self.stored = stored.select(*spec.all_columns) if stored is not None else None
-        self.max_broadcast_deliveries = max_broadcast_deliveries
-        if deliveries_bounded is not None:
-            self._deliveries_bounded = deliveries_bounded
         # keep(name, df) -> df may store an intermediate result and return it read back.
         self._keep = keep
 
@@ -79,17 +70,13 @@ class DeliveryReplay:
         """(SourceFile, LandedAt) of every delivery holding conflicting rows for one key."""
         return self.per_key.where("_conflict").select(*_DELIVERY).distinct()
 
-    _deliveries_bounded = None
-
     def _without_rejected(self, df: DataFrame) -> DataFrame:
-        """Drop rows of rejected deliveries.
+        """Drop rows of rejected deliveries; adaptive execution broadcasts their few names when it has measured them."""
+        return df.join(self.rejected, _DELIVERY, "left_anti")
 
-        With a checked bound on the number of deliveries the rejected set is
-        broadcast; otherwise the planner chooses from its measured size at run
-        time (adaptive execution turns the join into a broadcast when it is small).
-        """
-        rejected = F.broadcast(self.rejected) if self._deliveries_bounded else self.rejected
-        return df.join(rejected, _DELIVERY, "left_anti")
+    def applied_deliveries(self) -> DataFrame:
+        """(SourceFile, LandedAt) of every delivery that is not rejected."""
+        return self._without_rejected(self.deliveries.select(*_DELIVERY).distinct())
 
     @cached_property
     def applied_new(self) -> DataFrame:
@@ -239,19 +226,6 @@ class DeliveryReplay:
         return nulls.unionByName(conflicts).select(F.lit(self.spec.name).alias("table"), "*")
 
 
-def delivery_counts(landed: dict[str, DataFrame], cap: int = MAX_BROADCAST_DELIVERIES) -> dict[str, int]:
-    """Number of deliveries per table (counted up to ``cap + 1``), in one job over two columns."""
-    frames = [
-        df.select(*_DELIVERY).distinct().limit(cap + 1).groupBy().agg(F.count(F.lit(1)).alias("n"))
-        .select(F.lit(name).alias("t"), "n")
-        for name, df in landed.items()
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return {r["t"]: r["n"] for r in out.collect()}
-
-
 def in_force_at(valid_from: Column, valid_to: Column, cutoff: Column) -> Column:
     """A version stored by deliveries landed strictly before ``cutoff``."""
     return (valid_from < cutoff) & (valid_to.isNull() | (valid_to >= cutoff))

@@ -1,20 +1,13 @@
 """Approximate aggregates with bounded error: distinct counts, quantiles, heavy hitters.
 
-Distinct counts and quantiles use Spark's own sketches (HyperLogLog++ and the
-Greenwald-Khanna summary), merged map-side.  Heavy hitters use mergeable
-Misra-Gries summaries: each task keeps at most ``k`` counters over its rows,
-so only ``k`` rows per task are shuffled whatever the number of distinct keys,
-and every estimate is an undercount by at most N / (k + 1).
+All are Spark's own sketches, merged map-side: HyperLogLog++, the
+Greenwald-Khanna summary and the frequent-items sketch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def approx_distinct(col: str, relative_error: float = 0.01) -> Column:
@@ -27,39 +20,15 @@ def approx_quantiles(col: str, probabilities: list[float], rank_error: float = 0
     return F.percentile_approx(col, probabilities, int(round(1.0 / rank_error)))
 
 
-def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
-    """Reduce a counter set to at most k counters (the Misra-Gries merge step)."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def heavy_hitter_summaries(df: DataFrame, col: str, k: int) -> DataFrame:
-    """Per task: at most k (value, count) counters over its non-NULL values of ``col``."""
-    schema = T.StructType([T.StructField("value", df.schema[col].dataType), T.StructField("count", T.LongType())])
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for b in batches:
-            vc = b[col].dropna().value_counts()
-            counts = _misra_gries(counts.add(vc, fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({"value": counts.index.values, "count": counts.values.astype("int64")})
-
-    return df.select(col).mapInPandas(summarize, schema)
-
-
-def heavy_hitters(df: DataFrame, col: str, share: float, k: int = 4000) -> DataFrame:
-    """Values of ``col`` holding more than ``share`` of all rows, with estimated counts.
+def heavy_hitters(df: DataFrame, col: str, share: float, k: int = 10_000) -> DataFrame:
+    """Non-NULL values of ``col`` holding more than ``share`` of all rows, with estimated counts.
 
-    Listed when the estimate exceeds (share - 1/(2k'))·N where 1/k' is the
-    allowed slack; estimates are within N/(k+1) of the truth.
+    The sketch tracks ``k`` values, which bounds the error of a count by about 3.5 N / k.  Values a little below the
+    share are listed too, so that none above it is missed.
     """
-    n = df.select(F.count(F.lit(1))).scalar()
-    summaries = heavy_hitter_summaries(df, col, k)
-    merged = summaries.groupBy("value").agg(F.sum("count").alias("estimated"))
-    slack = 0.5 / 1000.0  # list a little below the share to absorb the undercount
-    return merged.where(F.col("estimated") > n * F.lit(share - slack)).select(
-        F.col("value").alias(col), F.col("estimated").cast("double").alias("estimated_lines")
-    )
+    least = share - 0.5 / 1000.0
+    listed = min(k, int(1 / least) + 1)
+    found = df.agg(F.count(F.lit(1)).alias("n")).crossJoin(
+        df.where(F.col(col).isNotNull()).agg(F.expr(f"approx_top_k(`{col}`, {listed}, {k})").alias("top")))
+    return found.select("n", F.explode("top").alias("t")).where(F.col("t.count") > F.col("n") * least).select(
+        F.col("t.item").alias(col), F.col("t.count").cast("double").alias("estimated_lines"))

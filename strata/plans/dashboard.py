@@ -30,9 +30,8 @@ def monthly_trend(sales_overview: DataFrame) -> DataFrame:
 
 def revenue_by_shipper(shipper_performance: DataFrame) -> DataFrame:
     """Each shipper's revenue, orders and share of all revenue."""
-    total = shipper_performance.agg(F.sum("TotalRevenue").alias("t")).select("t").scalar()
-    share = F.when((total.isNotNull()) & (total != 0) & F.col("TotalRevenue").isNotNull(),
-                   F.col("TotalRevenue").cast("double") / total.cast("double"))
+    total = F.sum("TotalRevenue").over(Window.partitionBy())  # one row per shipper name
+    share = F.when(total != 0, F.col("TotalRevenue").cast("double") / total.cast("double"))
     return shipper_performance.select("ShipperName", "TotalRevenue", "TotalOrders", share.alias("RevenueShare"))
 
 

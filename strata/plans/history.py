@@ -9,7 +9,7 @@ from strata.functions.scalar import MONEY, line_revenue, month_label, parse_iso_
 from strata.operators.joins import lookup
 from strata.operators.measures import revenue
 from strata.operators.replay import DeliveryReplay, in_force_at
-from strata.specs import LANDED_AT
+from strata.specs import LANDED_AT, SOURCE_FILE
 
 CUSTOMER_ATTRIBUTES = ["CustomerName", "ContractName", "City", "Country"]
 
@@ -29,9 +29,24 @@ def customer_change_detect(customers: DeliveryReplay) -> DataFrame:
     return customers.change_types(CUSTOMER_ATTRIBUTES)
 
 
-def change_counts(changes: DataFrame) -> DataFrame:
-    """Counts of new, changed and unchanged keys per delivery."""
-    return changes.groupBy("SourceFile", "LandedAt").pivot("change_type", ["new", "changed", "unchanged"]).count().na.fill(0)
+def delivery_change_counts(customers: DeliveryReplay) -> DataFrame:
+    """Numbers of new, changed and unchanged customer keys per applied delivery; zeros for one with NULL keys only."""
+    kinds = ["new", "changed", "unchanged"]
+    delivery = [SOURCE_FILE, LANDED_AT]
+    counts = customer_change_detect(customers).groupBy(*delivery).agg(
+        *[F.count_if(F.col("change_type") == k).alias(f"{k}_keys") for k in kinds])
+    return customers.applied_deliveries().join(counts, delivery, "left").na.fill(0, [f"{k}_keys" for k in kinds])
+
+
+def customer_cohort_retention(order_headers: DataFrame) -> DataFrame:
+    """Per month of first order and month of ordering: the cohort's customers and how many of them ordered."""
+    months = order_headers.where("CustomerID is not null").select(
+        "CustomerID", month_label(parse_iso_date("OrderDate")).alias("OrderMonth")).where("OrderMonth is not null").distinct()
+    first = months.groupBy("CustomerID").agg(F.min("OrderMonth").alias("CohortMonth"))
+    active = months.join(first, "CustomerID").groupBy("CohortMonth", "OrderMonth").agg(F.count("*").alias("active_customers"))
+    sizes = first.groupBy("CohortMonth").agg(F.count("*").alias("cohort_customers"))
+    return active.join(sizes, "CohortMonth").select("CohortMonth", "OrderMonth", "cohort_customers", "active_customers",
+                                                    (F.col("active_customers") / F.col("cohort_customers")).alias("retention"))
 
 
 def late_rows_by_month(master: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -138,3 +140,29 @@ def table_profile(states: dict[str, DataFrame]) -> DataFrame:
             "c.data_type", F.col("__rows").cast("bigint").alias("rows"), F.col("c.nulls").cast("bigint").alias("nulls"),
         ))
     return _union(frames)
+
+
+#: Child table, its column, and the table whose key it names.
+FOREIGN_KEYS = [
+    ("order_headers", "CustomerID", "customers"), ("order_headers", "EmployeeID", "employees"), ("order_headers", "ShipperID", "shippers"),
+    ("ordersdetails", "OrderID", "order_headers"), ("ordersdetails", "ProductID", "products"),
+    ("products", "CategoryID", "categories"), ("products", "SuppliersID", "suppliers"),
+]
+
+
+def foreign_key_report(states: dict[str, DataFrame]) -> DataFrame:
+    """Per foreign key of the raw layer: stored rows, those without a value, and those whose value matches nothing.
+
+    Rows are counted per value before the join, so a value held by very many rows is one row there.
+    """
+    reports = []
+    for child, column, parent in FOREIGN_KEYS:
+        values = states[child].groupBy(F.col(column).alias("v")).agg(F.count("*").alias("n"))
+        keys = states[parent].select(F.col(TABLES[parent].key).alias("v"), F.lit(True).alias("known")).where("v is not null").distinct()
+        lost = F.col("v").isNotNull() & F.col("known").isNull()
+        total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+        reports.append(values.join(keys, "v", "left").agg(
+            total("n").alias("rows"), total(F.when(F.col("v").isNull(), F.col("n"))).alias("null_rows"),
+            total(F.when(lost, F.col("n"))).alias("unmatched_rows"), F.count_if(lost).alias("unmatched_keys"),
+        ).select(F.lit(child).alias("child_table"), F.lit(column).alias("child_column"), F.lit(parent).alias("parent_table"), "*"))
+    return reduce(DataFrame.unionByName, reports)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators.replay import MAX_BROADCAST_DELIVERIES, DeliveryReplay, delivery_counts
+from strata.operators.replay import DeliveryReplay
 from strata.sources.landing import landed_path, read_landed
 from strata.specs import TABLES
 
@@ -22,26 +22,10 @@ def _signature(spark: SparkSession, path: str) -> tuple:
 class RawLayer:
     """Landed tables and their replayed raw states, built lazily per table."""
 
-    def __init__(self, landed: dict[str, DataFrame], stored: dict[str, DataFrame] | None = None,
-                 check_delivery_bound: bool = True):
+    def __init__(self, landed: dict[str, DataFrame], stored: dict[str, DataFrame] | None = None):
         self.landed = landed
         self.stored = stored or {}
-        self.check_delivery_bound = check_delivery_bound
         self._replays: dict[str, DeliveryReplay] = {}
-        self._bounded: dict[str, bool] | None = None
-
-    def _deliveries_bounded(self, table: str) -> bool | None:
-        """Whether a table's rejected deliveries may be broadcast.
-
-        Checked for all tables in one job when asked for; otherwise (None) the
-        planner decides from run-time sizes.
-        """
-        if not self.check_delivery_bound:
-            return None
-        if self._bounded is None:
-            counts = delivery_counts(self.landed)
-            self._bounded = {t: n <= MAX_BROADCAST_DELIVERIES for t, n in counts.items()}
-        return self._bounded[table]
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, tables=None, write_states: bool = True) -> "RawLayer":
@@ -68,9 +52,7 @@ class RawLayer:
                 def keep(name, df, table=table):
                     return self._written(table, name, df)
             self._replays[table] = DeliveryReplay(
-                self.landed[table], TABLES[table], self.stored.get(table),
-                deliveries_bounded=self._deliveries_bounded(table), keep=keep,
-            )
+                self.landed[table], TABLES[table], self.stored.get(table), keep=keep)
         return self._replays[table]
 
     def state(self, table: str) -> DataFrame:

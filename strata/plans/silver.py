@@ -34,7 +34,7 @@ def _stream(df: DataFrame) -> bool:
 
 def _extra(df: DataFrame) -> list[str]:
     """Run columns carried through: the streaming run, or the run of a row being repaired."""
-    return [c for c in ("run_date", "repair_run_date") if c in df.columns]
+    return [c for c in ("run_date", "repair_run_date", "backfill_date") if c in df.columns]
 
 
 def clean_orders(order_headers: DataFrame) -> DataFrame:

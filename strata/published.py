@@ -233,6 +233,19 @@ def customer_change_detect(spark: SparkSession, folder: str) -> DataFrame:
     return history.customer_change_detect(_raw(spark, folder, ["customers"]).replay("customers"))
 
 
+def delivery_change_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return history.delivery_change_counts(_raw(spark, folder, ["customers"]).replay("customers"))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return history.customer_cohort_retention(_state(spark, folder, "order_headers"))
+
+
+def foreign_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder, None)
+    return landing_reports.foreign_key_report({t: raw.state(t) for t in TABLES})
+
+
 def customer_version_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.customer_version_history(_raw(spark, folder, ["customers"]).replay("customers"))
 
@@ -366,6 +379,12 @@ def late_lookup_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return backfill.late_lookups(s)
 
 
+def stream_customer_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The streamed orders after late customers are filled in, with the run that brought each."""
+    s = _streamed(spark, folder, ORDER_TABLES)
+    return backfill.repaired_orders({t: s.appended(t) for t in ORDER_TABLES})
+
+
 def dedup_order_lines_stream(spark: SparkSession, folder: str) -> DataFrame:
     return backfill.first_arrivals(_streamed(spark, folder, ["ordersdetails"]).appended("ordersdetails"))
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.plans import gold
+from strata.plans import gold, silver
 from strata.specs import GOLD_TABLES, LANDED_AT, SOURCE_FILE, TABLES
 from strata.streaming.runs import StreamedTables
 
@@ -58,38 +58,49 @@ def table_sizes(s: StreamedTables) -> DataFrame:
     return out
 
 
-def _split_late(facts: DataFrame, dims: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """(facts whose key had landed by their run or never lands, facts whose key landed only later)."""
+def _split_late(facts: DataFrame, dims: DataFrame, key: str, keep_run: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(facts whose key had landed by their run or never lands, facts whose key landed only later).
+
+    ``keep_run`` names a column for the run that brought a late key; it is NULL for the other facts.
+    """
     first = dims.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("run_date").alias("__first_run"))
     tagged = facts.join(first, key, "left")
     late = F.coalesce(F.col("__first_run") > F.col("run_date"), F.lit(False))
+    if keep_run:
+        tagged = tagged.withColumn(keep_run, F.when(late, F.col("__first_run")))
     return tagged.where(~late).drop("__first_run"), tagged.where(late).drop("__first_run")
 
 
-def _relookup(late: DataFrame) -> DataFrame:
-    """Late facts prepared for a lookup against every dimension row known now."""
-    return late.withColumnRenamed("run_date", "repair_run_date")
+def _first_run_rows(dims: DataFrame, key: str) -> DataFrame:
+    """Each key's rows of the first run that appended it, dated so early that every fact sees them."""
+    first = F.min("run_date").over(Window.partitionBy(key))
+    return dims.where(F.col(key).isNotNull()).withColumn("__first", first).where("run_date = __first").drop("__first").withColumn(
+        "run_date", F.lit("0001-01-01").cast("date"))
 
 
 def repaired_orders(appended: dict[str, DataFrame]) -> DataFrame:
-    """Streamed orders, with the rows whose customer landed after them looked up again with what is known now."""
-    from strata.plans import silver
-
-    a = appended
-    on_time, late = _split_late(a["order_headers"], a["customers"], "CustomerID")
-    dims = (a["customers"].drop("run_date"), a["employees"].drop("run_date"), a["shippers"].drop("run_date"))
-    kept = silver.orders_enriched(on_time, a["customers"], a["employees"], a["shippers"])
-    fixed = silver.orders_enriched(_relookup(late), *dims).withColumnRenamed("repair_run_date", "run_date")
+    """Streamed orders; those whose customer landed after them get it from the run that first brought it.
+
+    ``backfill_date`` is that run, and NULL for all other orders.  Employee and shipper keep the values of the order's own
+    run, and later customer changes alter nothing, so repeating the repair gives the same rows.
+    """
+    facts, dims = appended["order_headers"], appended["customers"]
+    on_time, late = _split_late(facts, dims, "CustomerID", keep_run="backfill_date")
+    known = _first_run_rows(dims, "CustomerID")
+    kept = silver.orders_enriched(on_time, dims, appended["employees"], appended["shippers"])
+    fixed = silver.orders_enriched(late, known, appended["employees"], appended["shippers"])
     return kept.unionByName(fixed)
 
 
 def repaired_order_items(appended: dict[str, DataFrame]) -> DataFrame:
-    """Streamed order lines, with the rows whose product landed after them looked up again with what is known now."""
-    from strata.plans import silver
+    """Streamed order lines; those whose product landed after them get it from the run that first brought it.
 
+    Category and supplier hang on the product, so they too were missing; they are those known in the product's own run.
+    """
     a = appended
-    on_time, late = _split_late(a["ordersdetails"], a["products"], "ProductID")
-    dims = (a["products"].drop("run_date"), a["categories"].drop("run_date"), a["suppliers"].drop("run_date"))
-    kept = silver.order_items_enriched(on_time, a["products"], a["categories"], a["suppliers"])
-    fixed = silver.order_items_enriched(_relookup(late), *dims).withColumnRenamed("repair_run_date", "run_date")
-    return kept.unionByName(fixed)
+    on_time, late = _split_late(a["ordersdetails"], a["products"], "ProductID", keep_run="backfill_date")
+    kept = silver.order_items_enriched(on_time, a["products"], a["categories"], a["suppliers"]).drop("backfill_date")
+    # Lookups compare with the run in which the line is completed; its own run is put back afterwards.
+    moved = late.withColumnRenamed("run_date", "repair_run_date").withColumnRenamed("backfill_date", "run_date")
+    fixed = silver.order_items_enriched(moved, _first_run_rows(a["products"], "ProductID"), a["categories"], a["suppliers"])
+    return kept.unionByName(fixed.drop("run_date").withColumnRenamed("repair_run_date", "run_date"))
