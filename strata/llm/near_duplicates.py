@@ -10,6 +10,7 @@ is checked.  Copies share a fingerprint and are indexed once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -25,6 +26,8 @@ BITS = 64
 SEED = 42
 #: Most fingerprints compared in one group; larger groups are dealt out as pairs of blocks.
 BLOCK = 20_000
+#: Neighbours on either side, in the order of a group, that Spark compares at once; this settles groups of up to one more.
+NEIGHBOURS = 3
 #: Groups up to this size are compared together, a whole batch at a time.
 SMALL = 32
 
@@ -121,8 +124,12 @@ def links(fps: DataFrame, distance: int) -> DataFrame:
     """
     keyed = fps.select("fp", F.explode(_wildcard_keys(distance)).alias("k")).select("fp", "k.*")
     key = Window.partitionBy("bit", "rest")
-    ranked = keyed.select("fp", "bit", "rest", F.row_number().over(key.orderBy("fp")).alias("rank"),
-                          F.count("*").over(key).alias("n")).where("n > 1")
+    order = key.orderBy("fp")
+    beside = [f("fp", d).over(order) for f in (F.lag, F.lead) for d in range(1, NEIGHBOURS + 1)]
+    near = reduce(Column.__or__, [F.coalesce(F.bit_count(F.col("fp").bitwiseXOR(o)) <= distance, F.lit(False)) for o in beside])
+    # Most small groups are chance meetings; a fingerprint with nothing near it in a fully compared group is done.
+    ranked = keyed.select("fp", "bit", "rest", F.row_number().over(order).alias("rank"), F.count("*").over(key).alias("n"),
+                          near.alias("near")).where(F.col("near") | (F.col("n") > NEIGHBOURS + 1))
     blocks, own = F.ceil(F.col("n") / BLOCK), F.floor((F.col("rank") - 1) / BLOCK)
     others = F.filter(F.sequence(F.lit(0).cast("bigint"), blocks - 1), lambda o: o != own)
     pairs = F.when(blocks == 1, F.array(F.lit(0).cast("bigint"))).otherwise(
