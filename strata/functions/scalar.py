@@ -42,6 +42,11 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
+def utc_midnight(d: str | Column) -> Column:
+    """The timestamp at which a date begins in UTC, independent of the session time zone."""
+    return F.timestamp_micros(F.unix_date(_col(d)).cast("bigint") * F.lit(_MICROS_PER_DAY))
+
+
 def month_label(d: str | Column) -> Column:
     """'yyyy-MM' label of a date; NULL for NULL."""
     d = _col(d)

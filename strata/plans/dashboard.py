@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.scalar import half_up_ratio
+from strata.functions.scalar import half_up_ratio, parse_iso_date
+from strata.operators.joins import lookup
 from strata.operators.measures import quantity, revenue
 
 
@@ -100,3 +101,16 @@ def preview(df: DataFrame, n: int = 3, order=None) -> DataFrame:
 def by_revenue(mart: DataFrame) -> DataFrame:
     """A mart presented by revenue, highest first, NULL last."""
     return mart.orderBy(F.col("TotalRevenue").desc_nulls_last())
+
+
+def shipping_delay_by_shipper(shipments: DataFrame, order_headers: DataFrame, shippers: DataFrame) -> DataFrame:
+    """Per shipper name: shipments, those with both dates, those that left late, and the mean delay of the late ones in days.
+
+    Shipments without a known order or shipper form the NULL group.
+    """
+    sent = lookup(shipments, order_headers, "OrderID", columns=["ShipperID"])
+    sent = lookup(sent, shippers, "ShipperID", columns=["ShipperName"])
+    delay = F.date_diff(parse_iso_date("ShippedDate"), parse_iso_date("RequiredDate"))
+    return sent.select("ShipperName", delay.alias("days")).groupBy("ShipperName").agg(
+        F.count("*").alias("Shipments"), F.count("days").alias("DatedShipments"), F.count_if(F.col("days") > 0).alias("LateShipments"),
+        F.avg(F.when(F.col("days") > 0, F.col("days"))).alias("AvgDelayDays"))

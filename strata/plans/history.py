@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.scalar import MONEY, line_revenue, month_label, parse_iso_date, utc_date
+from strata.functions.scalar import MONEY, line_revenue, month_label, parse_iso_date, utc_date, utc_midnight
 from strata.operators.joins import lookup
 from strata.operators.measures import revenue
 from strata.operators.replay import DeliveryReplay, in_force_at
@@ -84,7 +84,7 @@ def repricing_impact_by_month(master: DataFrame, price_history: DataFrame) -> Da
     )
 
 
-def _keyed_versions(replay: DeliveryReplay, columns: list[str]) -> DataFrame:
+def keyed_versions(replay: DeliveryReplay, columns: list[str]) -> DataFrame:
     """Versions of a table: its columns, valid_from and valid_to, NULL-key rows included (never superseded)."""
     v = replay.versions().select(
         replay.key, *[F.col(f"_row.{c}").alias(c) for c in columns if c != replay.key],
@@ -97,6 +97,11 @@ def _keyed_versions(replay: DeliveryReplay, columns: list[str]) -> DataFrame:
     return v.unionByName(nulls)
 
 
+def month_close(day: Column) -> Column:
+    """When the month of a date closes: UTC midnight of the next month's first day, whatever the session time zone."""
+    return utc_midnight(F.add_months(F.trunc(day, "month"), 1))
+
+
 def month_restatement_diff(
     order_headers: DeliveryReplay,
     ordersdetails: DeliveryReplay,
@@ -111,20 +116,18 @@ def month_restatement_diff(
     of its own date only if it is in force at that month's end, and its lines
     and their product prices are the versions in force at the same cutoff.
     """
-    o = _keyed_versions(order_headers, ["OrderID", "OrderDate"]).where(F.col("OrderID").isNotNull())
+    o = keyed_versions(order_headers, ["OrderID", "OrderDate"]).where(F.col("OrderID").isNotNull())
     o = o.withColumn("__date", parse_iso_date("OrderDate")).where(F.col("__date").isNotNull())
-    # cutoffs are UTC midnights, built without the session time zone
-    o = o.withColumn("__cutoff", F.timestamp_micros(F.unix_date(F.add_months(F.trunc("__date", "month"), 1)).cast("bigint")
-                                                   * F.lit(86_400_000_000)))
+    o = o.withColumn("__cutoff", month_close(F.col("__date")))
     o = o.where(in_force_at(F.col("valid_from"), F.col("valid_to"), F.col("__cutoff")))
     o = o.select(F.col("OrderID").alias("__oid"), month_label("__date").alias("YearMonth"), "__cutoff")
 
-    lines = _keyed_versions(ordersdetails, ["OrderDetailID", "OrderID", "ProductID", "Quantity"])
+    lines = keyed_versions(ordersdetails, ["OrderDetailID", "OrderID", "ProductID", "Quantity"])
     lo = lines.join(o, lines["OrderID"] == o["__oid"]).where(
         in_force_at(F.col("valid_from"), F.col("valid_to"), F.col("__cutoff"))
     ).select("YearMonth", "__cutoff", "ProductID", "Quantity")
 
-    p = _keyed_versions(products, ["ProductID", "Price"]).where(F.col("ProductID").isNotNull()).select(
+    p = keyed_versions(products, ["ProductID", "Price"]).where(F.col("ProductID").isNotNull()).select(
         F.col("ProductID").alias("__pid"), "Price", F.col("valid_from").alias("__pf"), F.col("valid_to").alias("__pt")
     )
     priced = lo.alias("f").join(
@@ -143,6 +146,25 @@ def month_restatement_diff(
     )
 
 
+def late_lines_by_month(master: DataFrame, ordersdetails: DeliveryReplay) -> DataFrame:
+    """Per order month: how many lines were first stored after the month closed, and their revenue.
+
+    A line re-sent or corrected after the close is not late.  A line without a key counts by its own landing.
+    """
+    first = ordersdetails.applied.groupBy(ordersdetails.key).agg(F.min(LANDED_AT).alias("first_stored"))
+    lines = lookup(master.where("OrderDate is not null"), first, ordersdetails.key, columns=["first_stored"])
+    late = lines.where(F.coalesce("first_stored", LANDED_AT) >= month_close(F.col("OrderDate")))
+    return late.groupBy(month_label("OrderDate").alias("YearMonth")).agg(
+        F.count("*").alias("late_lines"), revenue("LineRevenue").alias("late_revenue"))
+
+
+def month_close_report(restatement: DataFrame, late: DataFrame) -> DataFrame:
+    """Each month's revenue as published at its close, the lines received since, and the restated total."""
+    return restatement.join(late, "YearMonth", "left").select(
+        "YearMonth", F.col("first_revenue").alias("published_revenue"), F.coalesce("late_lines", F.lit(0).cast("bigint")).alias("late_lines"),
+        "late_revenue", F.col("final_revenue").alias("restated_revenue"))
+
+
 def landing_months(landed: DataFrame) -> DataFrame:
     """Every calendar month ('yyyy-MM') from the first to the last landing day named by the landing files."""
     day = F.to_date(F.regexp_extract("SourceFile", r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
@@ -204,3 +226,19 @@ def customer_countries_of_orders(order_headers: DataFrame, customers: DataFrame)
     """Each stored order with a non-NULL CustomerID and the Country of that stored customer."""
     o = order_headers.where(F.col("CustomerID").isNotNull()).select("OrderID", "CustomerID")
     return lookup(o, customers, "CustomerID", columns=["Country"])
+
+
+def products_bought_together(ordersdetails: DataFrame) -> DataFrame:
+    """Every pair of products that share an order: in how many orders, and how that compares with chance (lift).
+
+    Pairs are formed by a join on the order, so they grow with the square of an order's products, not of a product's orders.
+    """
+    baskets = ordersdetails.where("OrderID is not null and ProductID is not null").select("OrderID", "ProductID").distinct()
+    orders = baskets.select(F.count_distinct("OrderID")).scalar()
+    a, b = (baskets.select("OrderID", F.col("ProductID").alias(name)) for name in ("ProductA", "ProductB"))
+    pairs = a.join(b, "OrderID").where("ProductA < ProductB").groupBy("ProductA", "ProductB").agg(F.count("*").alias("orders_together"))
+    held = baskets.groupBy("ProductID").agg(F.count("*").cast("double").alias("n"))
+    for side in ("A", "B"):
+        pairs = pairs.join(held.select(F.col("ProductID").alias(f"Product{side}"), F.col("n").alias(f"n{side}")), f"Product{side}")
+    lift = F.col("orders_together") * orders.cast("double") / (F.col("nA") * F.col("nB"))
+    return pairs.select("ProductA", "ProductB", "orders_together", lift.alias("lift"))

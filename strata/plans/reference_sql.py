@@ -7,7 +7,7 @@ independently of the Spark plan's aggregations.
 
 from __future__ import annotations
 
-from strata.specs import TABLES
+from strata.specs import SHIPMENTS, TABLES
 
 _ISO = r"'^\d{4}-\d{2}-\d{2}( \d{1,2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$'"
 
@@ -24,7 +24,7 @@ def _half_up(total: str, count: str) -> str:
 
 
 def _state_cte(table: str) -> str:
-    spec = TABLES[table]
+    spec = {**TABLES, SHIPMENTS.name: SHIPMENTS}[table]
     k = spec.key
     cols = ", ".join(spec.all_columns)
     return f"""b_{table} AS (
@@ -384,3 +384,25 @@ ORACLE_SQL.update({
     "dedup_order_lines_stream": DEDUP_ORDER_LINES_SQL,
     "late_lookup_backfill": LATE_LOOKUP_BACKFILL_SQL,
 })
+
+SHIPPING_DELAY_BY_SHIPPER_SQL = "WITH " + ",\n".join(_state_cte(t) for t in ("shipments", "order_headers", "shippers")) + f""",
+sent AS (
+  SELECT h.ShipperName, date_diff('day', {_iso_date('s.RequiredDate')}, {_iso_date('s.ShippedDate')}) AS days
+  FROM b_shipments s LEFT JOIN b_order_headers o ON s.OrderID = o.OrderID LEFT JOIN b_shippers h ON o.ShipperID = h.ShipperID)
+SELECT ShipperName, count(*) AS Shipments, count(days) AS DatedShipments, count(*) FILTER (days > 0) AS LateShipments,
+       avg(days) FILTER (days > 0) AS AvgDelayDays
+FROM sent GROUP BY ShipperName"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = "WITH " + _state_cte("ordersdetails") + """,
+held AS (SELECT DISTINCT OrderID, ProductID FROM b_ordersdetails WHERE OrderID IS NOT NULL AND ProductID IS NOT NULL),
+sold AS (SELECT ProductID, count(*) AS n FROM held GROUP BY ProductID)
+SELECT a.ProductID AS ProductA, b.ProductID AS ProductB, count(*) AS orders_together,
+       count(*)::DOUBLE * (SELECT count(DISTINCT OrderID) FROM held) / (any_value(sa.n)::DOUBLE * any_value(sb.n)) AS lift
+FROM held a JOIN held b ON a.OrderID = b.OrderID AND a.ProductID < b.ProductID
+JOIN sold sa ON sa.ProductID = a.ProductID JOIN sold sb ON sb.ProductID = b.ProductID
+GROUP BY a.ProductID, b.ProductID"""
+
+ORACLE_SQL.update({
+    "shipping_delay_by_shipper": SHIPPING_DELAY_BY_SHIPPER_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+})

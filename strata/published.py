@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from strata.functions.scalar import MONEY, month_label
 from strata.operators import quality, sketches
+from strata.operators.replay import DeliveryReplay
 from strata.plans import dashboard, forecast, gold, history, landing_reports, silver
 from strata.plans.raw import RawLayer
-from strata.sources.landing import read_all_landed
-from strata.specs import SOURCE_FILE, TABLES
+from strata.sources.landing import read_all_landed, read_landed
+from strata.specs import SHIPMENTS, SOURCE_FILE, TABLES
 from strata.streaming import backfill
 from strata.streaming.runs import StreamedTables, file_landings
 
@@ -170,6 +171,17 @@ def dash_employee_summary(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.employee_summary(gold_employee_performance(spark, folder))
 
 
+def shipping_delay_by_shipper(spark: SparkSession, folder: str) -> DataFrame:
+    """Late shipments per shipper, from the raw shipments table that this writes."""
+    from strata.session import work_dir
+    from strata.sources.store import WarehouseStore
+
+    raw = _raw(spark, folder, ["order_headers", "shippers"])
+    store = WarehouseStore(spark, work_dir(spark, "shipments"))
+    store.write("bronze", SHIPMENTS.name, DeliveryReplay(read_landed(spark, folder, SHIPMENTS), SHIPMENTS).state())
+    return dashboard.shipping_delay_by_shipper(store.read("bronze", SHIPMENTS.name), raw.state("order_headers"), raw.state("shippers"))
+
+
 # -- data quality -------------------------------------------------------------
 def expect_orders_rules(spark: SparkSession, folder: str) -> DataFrame:
     return quality.rule_counts(silver_orders_enriched(spark, folder), quality.order_rules()).drop("rows")
@@ -272,6 +284,11 @@ def month_restatement_diff(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def month_close_report(spark: SparkSession, folder: str) -> DataFrame:
+    late = history.late_lines_by_month(sales_master(spark, folder), _raw(spark, folder, ["ordersdetails"]).replay("ordersdetails"))
+    return history.month_close_report(month_restatement_diff(spark, folder), late)
+
+
 # -- line and customer reports --------------------------------------------------
 def orphan_line_report(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder, ["ordersdetails", "order_headers", "products"])
@@ -291,6 +308,10 @@ def hot_product_share(spark: SparkSession, folder: str) -> DataFrame:
     return history.hot_products(_state(spark, folder, "ordersdetails"))
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return history.products_bought_together(_state(spark, folder, "ordersdetails"))
+
+
 # -- approximate ----------------------------------------------------------------
 def approx_monthly_orders(spark: SparkSession, folder: str) -> DataFrame:
     m = sales_master(spark, folder).withColumn("YearMonth", month_label("OrderDate"))

@@ -87,6 +87,9 @@ ORDERS_DETAILS = TableSpec(
     (("OrderDetailID", _L), ("OrderID", _L), ("ProductID", _L), ("Quantity", _I)),
 )
 
+# Dispatch records: stored by order like the order headers, but no part of the eight tables that the marts are built from.
+SHIPMENTS = TableSpec("shipments", "OrderID", (("OrderID", _L), ("RequiredDate", _S), ("ShippedDate", _S)))
+
 # Landing order of the eight tables: dimensions first, facts last.
 TABLES: dict[str, TableSpec] = {
     s.name: s

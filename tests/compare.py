@@ -8,13 +8,13 @@ from collections import Counter
 
 import duckdb
 
-from strata.specs import TABLES
+from strata.specs import SHIPMENTS, TABLES
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    for t in [*TABLES, SHIPMENTS.name]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
