@@ -22,8 +22,8 @@ OUTPUTS = ("host", "path", "rule", "verdict")
 
 def host_and_path(url: Column) -> Column:
     """Struct of lower-cased host and path.  Both are empty for NULL and for texts without ``://``."""
-    rest = F.when(F.instr(url, "://") > 0, F.substring_index(F.concat(url, F.lit("")), "://", -1))
-    rest = F.when(rest.isNotNull(), F.regexp_replace(url, r"(?s)^.*?://", "")).otherwise("")
+    scheme_end = F.instr(url, "://")
+    rest = F.when(scheme_end > 0, F.substring(url, scheme_end + 3, F.length(url))).otherwise("")
     host = F.translate(F.regexp_extract(rest, r"^[^/?#]*", 0), ascii_uppercase, ascii_lowercase)
     return F.struct(host.alias("host"), F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1).alias("path"))
 
