@@ -16,8 +16,7 @@ from strata.llm.text import stored
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, with thresholds learned from the labels."""
-    _, limits = quality_rules.measure_labelled(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality_rules.accepted(docs, limits)
+    return quality_rules.accepted(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ is taken, the most lenient of equals.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,15 +85,26 @@ def _shares(m: Column) -> dict[str, Column]:
             "repeated_word_share": per(m["n_repeat_words"], m["n_words"]), "capital_share": per(m["n_capitals"], m["word_chars"])}
 
 
-def thresholds(measured: DataFrame) -> DataFrame:
+def measured(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """One stored row per document: ``row`` (its columns ``keep``, ``doc_id`` among them), ``stratum`` and ``m``.
+
+    ``docs`` needs ``doc_id``, ``text`` and ``lang``; a NULL language is a stratum of its own.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row")
+    return stored(docs.select(row, F.coalesce("lang", F.lit("")).alias("stratum"), measures(F.col("text")).alias("m")), "quality-measures")
+
+
+def thresholds(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per ``stratum`` with at least one safe cutoff, and a column per rule (NULL: the rule rejects nothing there).
 
-    ``measured`` has ``stratum``, ``m`` (see ``measures``) and ``quality``: 1 good, 0 bad, anything else ignored.
+    ``rows`` come from ``measured``; ``labels`` has ``doc_id`` and ``quality``: 1 good, 0 bad, anything else ignored.
     A stratum needs hundreds of good documents before any cutoff is safe, so the table stays far smaller than the labels.
     """
+    known = labels.where("quality in (0, 1)").select("doc_id", "quality")
+    labelled = rows.select(F.col("row.doc_id").alias("doc_id"), "stratum", "m").join(known, "doc_id")
     rejected = [F.struct(F.lit(name).alias("rule"), F.lit(c).alias("cutoff"), (share > c).alias("hit"))
                 for name, share in _shares(F.col("m")).items() for c in CUTOFFS]
-    tried = measured.where("quality in (0, 1)").select("stratum", "quality", F.explode(F.array(*rejected)).alias("r"))
+    tried = labelled.select("stratum", "quality", F.explode(F.array(*rejected)).alias("r"))
     tests = tried.groupBy("stratum", "r.rule", "r.cutoff").agg(
         F.count_if(F.col("quality") == 1).alias("good"), F.count_if((F.col("quality") == 1) & F.col("r.hit")).alias("good_hit"),
         F.count_if((F.col("quality") == 0) & F.col("r.hit")).alias("caught"))
@@ -100,7 +113,7 @@ def thresholds(measured: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("stratum", "rule").orderBy(F.desc("cutoff"))
     safe = tests.withColumn("safe", surely).withColumn("safe", F.min("safe").over(so_far)).where("safe and caught > 0")
     best = safe.groupBy("stratum", "rule").agg(F.max_by("cutoff", F.struct("caught", "cutoff")).alias("cutoff"))
-    return best.groupBy("stratum").pivot("rule", list(RULES)).agg(F.first("cutoff"))
+    return stored(best.groupBy("stratum").pivot("rule", list(RULES)).agg(F.first("cutoff")), "quality-thresholds")
 
 
 def verdict(m: Column, limits: dict[str, Column]) -> Column:
@@ -112,18 +125,13 @@ def verdict(m: Column, limits: dict[str, Column]) -> Column:
     return ~bad
 
 
-def measure_labelled(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Measures of all documents, stored (``doc_id``, ``stratum``, ``m``), and the thresholds learned from ``labels``.
-
-    ``docs`` needs ``doc_id``, ``text`` and ``lang``; a NULL language is a stratum of its own.
-    """
-    measured = stored(docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("stratum"), measures(F.col("text")).alias("m")), "quality-measures")
-    return measured, stored(thresholds(measured.join(labels.select("doc_id", "quality"), "doc_id")), "quality-thresholds")
+def judged(rows: DataFrame, limits: DataFrame) -> DataFrame:
+    """``rows`` of ``measured`` with ``kept``: whether the rules keep the document.  Repeated rows are judged alike."""
+    kept = verdict(F.col("m"), {name: F.col(name) for name in RULES})
+    return rows.join(F.broadcast(limits), "stratum", "left").select("row", "m", kept.alias("kept"))
 
 
-def accepted(docs: DataFrame, limits: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with their own columns.  Repeated rows are judged alike."""
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    limited = docs.select(row, F.coalesce("lang", F.lit("")).alias("stratum"), "text").join(F.broadcast(limits), "stratum", "left")
-    bound = {name: F.col(name) for name in RULES}
-    return limited.where(let(measures(F.col("text")), lambda m: verdict(m, bound))).select("row.*")
+def accepted(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with their own columns.  Every text is measured once."""
+    rows = measured(docs, docs.columns)
+    return judged(rows, thresholds(rows, labels)).where("kept").select("row.*")

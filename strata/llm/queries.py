@@ -77,11 +77,11 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The measures of every document and whether the quality rules keep it."""
-    measured, limits = quality_rules.measure_labelled(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
-    m = F.col("m")
-    return measured.join(F.broadcast(limits), "stratum", "left").select(
-        "doc_id", "m.n_words", "m.word_chars", "m.n_symbols", F.col("m.lines.repeated").alias("n_dup_lines"), "m.n_repeat_words",
-        quality_rules.base_failed(m).alias("base_failed"), quality_rules.verdict(m, {r: F.col(r) for r in quality_rules.RULES}).alias("kept"))
+    rows = quality_rules.measured(_table(spark, sf_dir, "documents"))
+    limits = quality_rules.thresholds(rows, _table(spark, sf_dir, "labels"))
+    return quality_rules.judged(rows, limits).select(
+        "row.doc_id", "m.n_words", "m.word_chars", "m.n_symbols", F.col("m.lines.repeated").alias("n_dup_lines"), "m.n_repeat_words",
+        quality_rules.base_failed(F.col("m")).alias("base_failed"), "kept")
 
 
 def _counted(spans: Column, kinds: tuple[str, ...]) -> list[Column]:

@@ -201,9 +201,10 @@ def test_safe_thresholds_keep_good_documents(spark):
         docs.append((i, plain + (" ### $$$" * 10 if bad else " #" * (i % 7 == 0)), "en" if i % 100 else "rare"))
         labels.append((i, 0 if bad else 1))
     table = spark.createDataFrame(docs, "doc_id bigint, text string, lang string")
-    _, limits = quality_rules.measure_labelled(table, spark.createDataFrame(labels, "doc_id bigint, quality int"))
+    known = spark.createDataFrame(labels, "doc_id bigint, quality int")
+    limits = quality_rules.thresholds(quality_rules.measured(table), known)
     assert {r["stratum"] for r in limits.collect()} == {"en"}  # too few labels elsewhere to be sure of anything
-    kept = {r["doc_id"] for r in quality_rules.accepted(table, limits).collect()}
+    kept = {r["doc_id"] for r in quality_rules.accepted(table, known).collect()}
     assert all(i in kept for i, q in labels if q) and not any(i in kept for i, q in labels if not q and i % 100)
 
 
