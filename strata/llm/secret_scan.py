@@ -3,7 +3,8 @@
 Known formats are assignments to a secret-like name, access key ids and long hex
 strings.  Beyond them, a window slides over every long string; counts of its
 characters are updated as it moves and give its Shannon entropy.  What counts as
-random depends on the character class of the string.  Allow-listed strings pass.
+random depends on the alphabet of the string and on the window.  Allow-listed
+strings pass.
 """
 
 from __future__ import annotations
@@ -23,12 +24,17 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
 WINDOW = 20
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-#: Bits per character from which a window is random, by the smallest class that holds the whole string.
-CLASSES = ((re.compile(r"[0-9]+"), None), (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 3.0), (re.compile(r"[A-Za-z]+"), None),
-           (re.compile(r"[A-Za-z0-9]+"), 3.7), (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.8))
-#: Strings that look random and are none: UUIDs, alphabets and digit runs in order, paths of lower-case words.
-ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r".*(abcdefghijkl|ABCDEFGHIJKL|0123456789).*", r"[a-z]+([/_=-]+([a-z]+|[0-9]{1,4}))+")
+#: Window for strings too short for the long one; still shorter ones are not examined.
+SHORT_WINDOW = 16
+_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORT_WINDOW},}}")
+_SEPARATOR = re.compile(r"[+/_=-]+")
+#: Bits per character from which a short and a long window are random, by the smallest class that holds the whole string.
+#: About 1 in 500 random strings of a class stays below.  Letters of one case have no limit: words run together reach the same entropy.
+CLASSES = ((re.compile(r"[0-9]*"), None), (re.compile(r"[0-9a-f]+|[0-9A-F]+"), (2.5, 2.74)), (re.compile(r"[a-z]+|[A-Z]+"), None),
+           (re.compile(r"[A-Za-z]+"), (3.15, 3.47)), (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), (2.94, 3.19)), (re.compile(r"[A-Za-z0-9+/_=-]+"), (3.2, 3.53)))
+_WORD = r"(?:[A-Z]?[a-z]+(?:[A-Z][a-z]{2,}|By|Id|In|Is|Of|On|To)*[0-9]*|[A-Z]+|[0-9]*)"
+#: Strings that look random and are none: UUIDs, alphabets and digit runs in order, words and numbers in paths and names.
+ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r".*(abcdefghijkl|ABCDEFGHIJKL|0123456789).*", rf"{_WORD}(?:[+/_=-]{_WORD})*")
 
 _CLOGC = [0.0, *[c * log2(c) for c in range(1, WINDOW + 1)]]
 
@@ -53,6 +59,22 @@ def highest_entropy(s: str, window: int = WINDOW) -> float:
     return log2(window) - lowest / window
 
 
+def is_random(s: str) -> bool:
+    """Whether ``s`` without its separators, or any part between them, has a window with the entropy of random strings.
+
+    Separators stay in if too little is left without them.
+    """
+    parts = _SEPARATOR.split(s)
+    joined = "".join(parts)
+    for part in {joined if len(joined) >= SHORT_WINDOW else s, *parts}:
+        if len(part) >= SHORT_WINDOW:
+            limits = next(bits for kind, bits in CLASSES if kind.fullmatch(part))
+            long = len(part) >= WINDOW
+            if limits and highest_entropy(part, WINDOW if long else SHORT_WINDOW) >= limits[long]:
+                return True
+    return False
+
+
 def find(text: str, allowed: re.Pattern) -> list[tuple[int, int, str]]:
     """(start, end, kind) of all secrets, by start and kind.  Random strings that touch a known format are part of it."""
     spans = [(*m.span(), "assign") for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
@@ -60,8 +82,7 @@ def find(text: str, allowed: re.Pattern) -> list[tuple[int, int, str]]:
     spans += [(*m.span(), "hex") for m in _HEX.finditer(text)]
     known = list(spans)
     for m in _CANDIDATE.finditer(text):
-        least = next(bits for kind, bits in CLASSES if kind.fullmatch(m[0]))
-        if least and highest_entropy(m[0]) >= least and not allowed.fullmatch(m[0]) and not any(a < m.end() and m.start() < b for a, b, _ in known):
+        if not allowed.fullmatch(m[0]) and is_random(m[0]) and not any(a < m.end() and m.start() < b for a, b, _ in known):
             spans.append((*m.span(), "entropy"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -238,6 +239,18 @@ def test_secrets_and_entropy(spark):
     assert secret_scan.highest_entropy(random_text) == pytest.approx(direct)
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_letters, string.ascii_lowercase + string.digits, string.ascii_uppercase + string.digits,
+                                      string.ascii_uppercase + "234567", string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/"])
+def test_random_strings_of_every_alphabet_are_secrets(alphabet):
+    """All credentials here are made up."""
+    rng, allowed = random.Random(3), secret_scan._any_of(secret_scan.ALLOWED)
+    for n in (16, 20, 24):
+        drawn = ["".join(rng.choices(alphabet, k=n)) for _ in range(1000)]
+        assert sum(not secret_scan.find(x, allowed) for x in drawn) < 50
+    for plain in ("getElementsByTagName", "/wiki/Some_Article_Title_2019", "article-12345678-overview", "Donaudampfschiffahrtsgesellschaft"):
+        assert not secret_scan.find(plain, allowed)
+
+
 def test_fingerprints_estimate_common_shingles(spark, texts):
     shingles = lambda t: {tuple(w[i:i + 5]) for w in [WORD.findall(t or "")] for i in range(max(1, len(w) - 4)) if w}
     pairs = [(a, b) for i, a in enumerate(texts) for b in texts[i:i + 12:4]]
