@@ -76,14 +76,20 @@ def is_random(s: str) -> bool:
 
 
 def find(text: str, allowed: re.Pattern) -> list[tuple[int, int, str]]:
-    """(start, end, kind) of all secrets, by start and kind.  Random strings that touch a known format are part of it."""
+    """(start, end, kind) of all secrets, by start and kind.  Random strings are left out only where known formats cover them whole."""
     spans = [(*m.span(), "assign") for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
     spans += [(*m.span(), "access") for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     spans += [(*m.span(), "hex") for m in _HEX.finditer(text)]
-    known = list(spans)
+    known, at = sorted(spans), 0
     for m in _CANDIDATE.finditer(text):
-        if not allowed.fullmatch(m[0]) and is_random(m[0]) and not any(a < m.end() and m.start() < b for a, b, _ in known):
-            spans.append((*m.span(), "entropy"))
+        if not allowed.fullmatch(m[0]) and is_random(m[0]):
+            while at < len(known) and known[at][1] <= m.start():
+                at += 1
+            covered, i = m.start(), at
+            while i < len(known) and known[i][0] <= covered:
+                covered, i = max(covered, known[i][1]), i + 1
+            if covered < m.end():
+                spans.append((*m.span(), "entropy"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

@@ -251,6 +251,15 @@ def test_random_strings_of_every_alphabet_are_secrets(alphabet):
         assert not secret_scan.find(plain, allowed)
 
 
+def test_secrets_joined_to_known_formats_are_masked_whole(spark):
+    """All credentials here are made up."""
+    key_id, key, digest = "AKIA" + "QX7MZ2LKW9TB4RVN", "q7Zk2LmX9vB4tR8wN3cY6hJ1sD5fG0pKaUeWiOyT", "3f9a1c7e5b2d8046" * 2
+    texts = [f"{key_id}/{key} end", *[f"{digest}{by}{key} end" for by in "-_=/"], f"{key}/{key_id} end", f"{digest} end", f"token={key} end"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert {r["text"] for r in secret_scan.redacted(table).collect()} == {"[secret] end"}
+    assert [len(r["secrets"]) for r in secret_scan.scan(table).orderBy("doc_id").collect()] == [2] * 6 + [1] * 2
+
+
 def test_fingerprints_estimate_common_shingles(spark, texts):
     shingles = lambda t: {tuple(w[i:i + 5]) for w in [WORD.findall(t or "")] for i in range(max(1, len(w) - 4)) if w}
     pairs = [(a, b) for i, a in enumerate(texts) for b in texts[i:i + 12:4]]
