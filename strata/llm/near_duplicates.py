@@ -49,13 +49,18 @@ def simhash(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * votes > count, bitorder="little").view(np.int64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(``doc_id``, ``fp``) for every row; NULL and wordless texts have fingerprint zero."""
+def fingerprint(text: Column, shingle_words: int) -> Column:
+    """The SimHash of a text; zero for NULL and wordless ones."""
     @F.pandas_udf("bigint")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([simhash(t, shingle_words) for t in texts], dtype="int64")
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), of(F.coalesce("text", F.lit("")).cast("binary")).alias("fp"))
+    return of(F.coalesce(text, F.lit("")).cast("binary"))
+
+
+def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """(``doc_id``, ``fp``) for every row; NULL and wordless texts have fingerprint zero."""
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), fingerprint(F.col("text"), shingle_words).alias("fp"))
 
 
 def _wildcard_keys(distance: int) -> Column:
@@ -173,11 +178,22 @@ def hex_digits(fp: Column) -> Column:
     return F.lpad(F.lower(F.hex(fp)), 16, "0")
 
 
+def _numbered(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Every row of ``docs`` as a struct ``doc``, with its fingerprint ``fp`` and a number ``row`` of its own; stored, so that numbers stay."""
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    return stored(docs.select(whole.alias("doc"), fingerprint(F.col("text"), shingle_words).alias("fp"),
+                              F.monotonically_increasing_id().alias("row")), "simhash-rows")
+
+
 def one_of_each(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
-    """``docs`` without near-duplicates: of each group the row with the smallest ``doc_id`` stays, with all its columns.
+    """``docs`` without near-duplicates: of each group one row stays, with all its columns.
 
-    Rows that repeat a ``doc_id`` count as copies.  Rows without one are not compared and all stay.
+    It is the one with the smallest ``doc_id``, or any of these if several share it.  Rows without a ``doc_id`` are compared
+    like all others and stay if no row of their group has one.  Different texts stay, even under one ``doc_id``.
     """
-    named = docs.where("doc_id is not null")
-    keep = near_duplicates(named, shingle_words, distance).where("doc_id = component_id").select("doc_id").distinct()
-    return named.join(keep, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    rows = _numbered(docs, shingle_words)
+    first = F.min(F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row"))
+    distinct = stored(rows.groupBy("fp").agg(first.alias("first")), "simhash-distinct")
+    roots = components(links(distinct, distance)).withColumnRenamed("node", "fp")
+    keep = distinct.join(roots, "fp", "left").groupBy(F.coalesce("root", "fp")).agg(F.min("first").alias("first")).select("first.row")
+    return rows.join(keep, "row", "left_semi").select("doc.*")

@@ -66,6 +66,14 @@ def test_near_duplicates_equal_all_pairs(docs, texts, monkeypatch, block):
     assert {r["doc_id"] for r in near_duplicates.one_of_each(docs).collect()} == set(group)
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rng = random.Random(8)
+    a, b, c, d = (prose(rng, 150) for _ in range(4))
+    rows = [(7, a), (7, b), (7, b), (3, b), (None, c), (None, c), (None, d), (9, d), (7, a)]
+    kept = near_duplicates.one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)).collect()
+    assert sorted(kept, key=lambda r: [a, b, c, d].index(r["text"])) == [(7, a), (3, b), (None, c), (9, d)]
+
+
 def test_large_groups_are_joined_without_all_pairs():
     rng = np.random.default_rng(1)
     fps = np.unique(np.bitwise_xor.reduce(np.where(rng.random((500, 3)) < 0.9, 1 << rng.integers(0, 62, (500, 3)), 0), axis=1))
