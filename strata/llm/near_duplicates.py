@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.graph import components
-from strata.llm.text import stored
+from strata.llm.text import broadcast_if_small, stored
 
 BITS = 64
 SEED = 42
@@ -185,6 +185,18 @@ def _numbered(docs: DataFrame, shingle_words: int) -> DataFrame:
                               F.monotonically_increasing_id().alias("row")), "simhash-rows")
 
 
+def clustered(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
+    """``docs`` with ``cluster``, a number that exactly the rows of one group of near-duplicates share, whatever their ``doc_id``.
+
+    A column named ``cluster`` is replaced.
+    """
+    rows = _numbered(docs, shingle_words)
+    # A fingerprint without links is a group of its own, so only linked ones are looked up.
+    roots = stored(components(links(rows.select("fp").distinct(), distance)).where("node <> root"), "simhash-roots")
+    found = rows.join(broadcast_if_small(roots), F.col("fp") == F.col("node"), "left")
+    return found.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c != "cluster"], F.coalesce("root", "fp").alias("cluster"))
+
+
 def one_of_each(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
     """``docs`` without near-duplicates: of each group one row stays, with all its columns.
 

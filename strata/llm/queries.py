@@ -31,8 +31,9 @@ def word_count(text: Column) -> Column:
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2,048 words."""
-    return packing.pack(_table(spark, sf_dir, "documents"))
+    """All documents packed into sequences of 2,048 words, near-duplicates in different ones."""
+    docs = near_duplicates.clustered(_table(spark, sf_dir, "documents").select("doc_id", "text", "source"), shingle_words=4, distance=4)
+    return packing.pack(docs, cluster=F.col("cluster"))
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

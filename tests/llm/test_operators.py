@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import (exact, fingerprints, hidden_states, mixing, near_duplicates, packing, passage_quality, personal_data,
                         quality_rules, secret_scan, url_rules)
-from strata.llm.queries import word_count
+from strata.llm.queries import packed_sequences, word_count
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, host string, score string"
@@ -294,6 +294,17 @@ def test_packing_keeps_every_word_and_all_constraints(docs, texts, monkeypatch):
     assert len({s["sequence_id"] for s in packed}) == len(packed)
 
 
+def test_packed_sequences_hold_one_of_near_copies(spark, tmp_path):
+    rng = random.Random(9)
+    base = prose(rng, 120)
+    texts = [base, base.upper(), base.replace(" ", "  ", 1), *[prose(rng, 120) for _ in range(5)]]
+    table = spark.createDataFrame([(7, t, f"s{i}") for i, t in enumerate(texts)], "doc_id bigint, text string, source string")
+    table.coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    packed = [s["texts"] for s in packed_sequences(spark, str(tmp_path)).collect()]
+    assert sorted(t for s in packed for t in s) == sorted(texts)
+    assert all(len(set(s) & set(texts[:3])) <= 1 for s in packed)
+
+
 def test_packer_takes_the_tightest_compatible_sequence():
     p = lambda words, source, cluster: packing.Piece("x", 0, words, "", source, cluster)
     packer = packing.Packer(capacity=10, per_source=1)
