@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm import (fingerprints, hidden_states, mixing, near_duplicates, packing, passage_quality, personal_data, quality_rules,
-                        secret_scan, url_rules)
+from strata.llm import (fingerprints, hidden_states, minhash_forest, mixing, near_duplicates, packing, passage_quality, personal_data,
+                        quality_rules, secret_scan, token_alignment, url_rules)
 from strata.llm.text import stored, words
 
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -139,3 +141,23 @@ def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     return done.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                        fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
                        fingerprints.likeness(F.col("fingerprint"), F.col("other")).alias("near_next"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document, and how usual their links are in the whole table.
+
+    ``tokenizers`` is the folder of their files, on every machine; the environment variable TOKENIZER_DIR names it if it is left out.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    paths = f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model"
+    found = token_alignment.aligned(_table(spark, sf_dir, "documents"), *paths)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    rows = stored(found.withColumn("groups_sha256", digest).drop("groups"), "alignment")
+    strong = token_alignment.with_link_strength(rows, len(token_alignment.tokenizer(paths[1]).tokens))
+    return strong.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_shared")
+
+
+def shingle_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near-duplicates, which share at least 80% of their four-word shingles; the one with the smallest id is kept."""
+    found = minhash_forest.near_duplicates(_table(spark, sf_dir, "documents"), shingle_words=4, percent=80)
+    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
