@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.graph import components
-from strata.llm.text import stored
+from strata.llm.text import broadcast_if_small, stored
 
 #: Bytes of a signature, one for each hash function, and sorted orders of it; an order starts ``BYTES // ORDERS`` after the one before.
 BYTES, ORDERS = 128, 16
@@ -149,7 +149,8 @@ def _confirmed(rows: DataFrame, groups: DataFrame, shingle_words: int, percent:
     others = F.filter(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), lambda o: o != own)
     pairs = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("bigint"))).otherwise(
         F.transform(others, lambda o: F.least(o, own) * F.col("blocks") + F.greatest(o, own)))
-    dealt = rows.join(sized, F.col("row") == F.col("node")).select("row", "root", F.explode(pairs).alias("pair"), F.col("text").cast("binary").alias("text"))
+    # Most documents resemble no other, so their texts stay where they are while the groups are few.
+    dealt = rows.join(broadcast_if_small(stored(sized, "minhash-blocks")), F.col("row") == F.col("node")).select("row", "root", F.explode(pairs).alias("pair"), F.col("text").cast("binary").alias("text"))
 
     def compared(group: pd.DataFrame) -> pd.DataFrame:
         a, b = set_links([shingle_set(t, shingle_words) for t in group["text"]], percent)
