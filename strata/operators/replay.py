@@ -39,12 +39,15 @@ class DeliveryReplay:
         spec: TableSpec,
         stored: DataFrame | None = None,
         keep=None,
+        stored_rows: int | None = None,
     ):
         self.spec = spec
         self.key = spec.key
         self.values = spec.value_columns
         self.deliveries = deliveries.select(*spec.all_columns)
         self.stored = stored.select(*spec.all_columns) if stored is not None else None
+        # ``stored`` may be the part of a table that the deliveries can touch; this is then the size of the whole.
+        self._stored_rows = stored_rows
         # keep(name, df) -> df may store an intermediate result and return it read back.
         self._keep = keep
 
@@ -145,7 +148,9 @@ class DeliveryReplay:
             F.count(F.lit(1)).alias("_new_keys")
         )
         new_nulls = self.null_key_rows_new.groupBy(*_DELIVERY).agg(F.count(F.lit(1)).alias("_new_nulls"))
-        base = self.stored.count() if self.stored is not None else 0
+        base = self._stored_rows
+        if base is None:
+            base = self.stored.count() if self.stored is not None else 0
         summary = (
             incoming.join(self.rejected.withColumn("_rejected", F.lit(True)), _DELIVERY, "left")
             .join(new_keys, _DELIVERY, "left")
