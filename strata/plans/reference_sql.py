@@ -354,11 +354,6 @@ SELECT CAST(year(OrderDate) AS INT) AS Year, CAST(month(OrderDate) AS INT) AS Mo
        {_QTY} AS TotalItemsSold, {_half_up('sum(LineRevenue)', 'count(LineRevenue)')} AS AvgOrderValue
 FROM st_master GROUP BY ALL"""
 
-STREAM_RESTART_RESUME_SQL = "WITH " + ",\n".join(_appended_cte(t, ("2024-01-01", "2024-01-10")) for t in TABLES) + \
-    "\n" + "\nUNION ALL ".join(
-        f"SELECT '{t}' AS \"table\", SourceFile, run_date, count(*) AS rows_appended FROM a_{t} GROUP BY ALL"
-        for t in TABLES)
-
 DEDUP_ORDER_LINES_SQL = "WITH " + _appended_cte("ordersdetails") + """
 SELECT OrderDetailID, OrderID, ProductID, Quantity, SourceFile, LandedAt FROM (
   SELECT *, row_number() OVER (PARTITION BY OrderDetailID ORDER BY LandedAt, SourceFile, OrderID NULLS FIRST,
@@ -380,7 +375,6 @@ ORACLE_SQL.update({
     "silver_orders_stream": SILVER_ORDERS_STREAM_SQL,
     "silver_order_items_stream": SILVER_ORDER_ITEMS_STREAM_SQL,
     "stream_gold_sales_overview": STREAM_SALES_OVERVIEW_SQL,
-    "stream_restart_resume": STREAM_RESTART_RESUME_SQL,
     "dedup_order_lines_stream": DEDUP_ORDER_LINES_SQL,
     "late_lookup_backfill": LATE_LOOKUP_BACKFILL_SQL,
 })
@@ -406,3 +400,23 @@ ORACLE_SQL.update({
     "shipping_delay_by_shipper": SHIPPING_DELAY_BY_SHIPPER_SQL,
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
 })
+
+_CUBE = ["YearMonth", "CategoryName", "CustomerCountry", "ShipperName"]
+SALES_CUBE_SQL = SILVER_CTE + f"""
+SELECT concat_ws(',', {", ".join(f"CASE WHEN grouping({c}) = 0 THEN '{c}' END" for c in _CUBE)}) AS grouped_by, {", ".join(_CUBE)},
+       {_REV} AS TotalRevenue, {_QTY} AS TotalItemsSold, {_ORD} AS TotalOrders
+FROM (SELECT *, strftime(OrderDate, '%Y-%m') AS YearMonth FROM s_master) GROUP BY CUBE ({", ".join(_CUBE)}) HAVING count(*) > 0"""
+
+_WITHOUT_MARCH = ",\n".join(
+    f"{t} AS (SELECT * FROM main.{t} WHERE NOT (LandedAt >= TIMESTAMPTZ '2024-03-01 00:00:00+00' AND LandedAt < TIMESTAMPTZ '2024-04-01 00:00:00+00'))"
+    for t in TABLES)
+WITHDRAW_FAULTY_DELIVERIES_SQL = f"""
+SELECT CASE WHEN b.here THEN b.YearMonth ELSE a.YearMonth END AS YearMonth, b.TotalRevenue AS revenue_before, a.TotalRevenue AS revenue_after,
+       b.TotalOrders AS orders_before, a.TotalOrders AS orders_after
+FROM ({GOLD_CTE} SELECT *, true AS here FROM g_sales_overview) b
+FULL JOIN (WITH {_WITHOUT_MARCH}, {GOLD_CTE.removeprefix("WITH ")} SELECT * FROM g_sales_overview) a ON a.YearMonth IS NOT DISTINCT FROM b.YearMonth"""
+
+ORACLE_SQL.update({
+    "sales_cube": SALES_CUBE_SQL,
+    "withdraw_faulty_deliveries": WITHDRAW_FAULTY_DELIVERIES_SQL,
+})

@@ -7,18 +7,23 @@ the library's plans and returns a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.scalar import MONEY, month_label
+from strata.functions.scalar import MONEY, month_label, utc_date
 from strata.operators import quality, sketches
 from strata.operators.replay import DeliveryReplay
-from strata.plans import dashboard, forecast, gold, history, landing_reports, silver
+from strata.plans import cube, dashboard, forecast, gold, history, landing_reports, silver, withdrawal
 from strata.plans.raw import RawLayer
-from strata.sources.landing import read_all_landed, read_landed
+from strata.session import work_dir
+from strata.sources.landing import landed_path, read_all_landed, read_landed
+from strata.sources.store import WarehouseStore
 from strata.specs import SHIPMENTS, SOURCE_FILE, TABLES
 from strata.streaming import backfill
-from strata.streaming.runs import StreamedTables, file_landings
+from strata.streaming.ingest import CatchUpIngest
+from strata.streaming.runs import StreamedTables
 
 ORDER_TABLES = ("order_headers", "customers", "employees", "shippers")
 ITEM_TABLES = ("ordersdetails", "products", "categories", "suppliers")
@@ -127,6 +132,14 @@ def supplier_country_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return gold.supplier_country_revenue(silver_order_items_enriched(spark, folder))
 
 
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales cube, written as a mart of its own and read back."""
+    raw = _raw(spark, folder, None)
+    store = WarehouseStore(spark, work_dir(spark, "cube"))
+    store.write("gold", "sales_cube", cube.sales_cube(order_items_enriched_from(raw), orders_enriched_from(raw)))
+    return store.read("gold", "sales_cube")
+
+
 def gold_mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder, None)
     items = order_items_enriched_from(raw)
@@ -173,9 +186,6 @@ def dash_employee_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def shipping_delay_by_shipper(spark: SparkSession, folder: str) -> DataFrame:
     """Late shipments per shipper, from the raw shipments table that this writes."""
-    from strata.session import work_dir
-    from strata.sources.store import WarehouseStore
-
     raw = _raw(spark, folder, ["order_headers", "shippers"])
     store = WarehouseStore(spark, work_dir(spark, "shipments"))
     store.write("bronze", SHIPMENTS.name, DeliveryReplay(read_landed(spark, folder, SHIPMENTS), SHIPMENTS).state())
@@ -192,7 +202,9 @@ def expect_order_items_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_orders(spark: SparkSession, folder: str) -> DataFrame:
-    _, bad = quality.quarantine(silver_orders_enriched(spark, folder), quality.order_rules())
+    """The quarantine table of orders, written together with the table of valid ones."""
+    store = WarehouseStore(spark, work_dir(spark, "judged"))
+    _, bad = quality.write_split(store, "silver", "orders_judged", silver_orders_enriched(spark, folder), quality.order_rules())
     return bad
 
 
@@ -202,7 +214,9 @@ QUARANTINED_ITEM_COLUMNS = [
 
 
 def quarantine_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    _, bad = quality.quarantine(silver_order_items_enriched(spark, folder), quality.order_item_rules())
+    """The quarantine table of order lines, written together with the table of valid ones."""
+    store = WarehouseStore(spark, work_dir(spark, "judged"))
+    _, bad = quality.write_split(store, "silver", "order_items_judged", silver_order_items_enriched(spark, folder), quality.order_item_rules())
     return bad.select(*QUARANTINED_ITEM_COLUMNS, "LandedAt", "failed_rules")
 
 
@@ -353,21 +367,17 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def bronze_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    landed = read_all_landed(spark, folder)
-    return _union_all([file_landings(df).select(F.lit(t).alias("table"), "*") for t, df in landed.items()])
-
+def _ingested(spark: SparkSession, folder: str, tables=None) -> CatchUpIngest:
+    """Raw tables that a stream over the landed files has appended to, in a new warehouse."""
+    ingest = CatchUpIngest(spark, work_dir(spark, "stream"))
+    ingest.run({t: landed_path(folder, t) for t in tables or TABLES})
+    return ingest
 
-def stream_restart_resume(spark: SparkSession, folder: str) -> DataFrame:
-    import datetime as dt
 
-    s = _streamed(spark, folder, paused_after=dt.date(2024, 1, 1), resumed_on=dt.date(2024, 1, 10))
-    frames = [
-        s.appended(t).groupBy(SOURCE_FILE, "run_date").agg(F.count(F.lit(1)).cast("bigint").alias("rows_appended"))
-        .select(F.lit(t).alias("table"), SOURCE_FILE, "run_date", "rows_appended")
-        for t in TABLES
-    ]
-    return _union_all(frames)
+def bronze_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """What the stream noted of every landing file: the landing that it appended and those that it ignored."""
+    ingest = _ingested(spark, folder)
+    return _union_all([ingest.files(t).select(F.lit(t).alias("table"), SOURCE_FILE, "first_landed_at", "rows_appended", "ignored_landings") for t in TABLES])
 
 
 def silver_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -407,27 +417,43 @@ def stream_customer_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_order_lines_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return backfill.first_arrivals(_streamed(spark, folder, ["ordersdetails"]).appended("ordersdetails"))
+    """Order lines as a stream keeps them: the first arrival of each."""
+    ingest = CatchUpIngest(spark, work_dir(spark, "stream"))
+    return ingest.first_lines(landed_path(folder, "ordersdetails")).select("OrderDetailID", "OrderID", "ProductID", "Quantity", SOURCE_FILE, "LandedAt")
 
 
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    return backfill.table_sizes(_streamed(spark, folder))
+    """Stream the landed files into raw tables, refresh silver and gold from them, and report all sizes."""
+    ingest = _ingested(spark, folder)
+    return backfill.refreshed(StreamedTables.stored({t: ingest.appended(t) for t in TABLES}), ingest.store)
 
 
 # -- jobs that write: batch refresh and landing files -------------------------
 def daily_batch_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the daily batch job over every landed delivery (a catch-up run) and report table sizes."""
+    """Run the daily batch job and report table sizes: one run catches up to the day before the last, the next adds the last day."""
     from strata.plans.batch import DailyBatchJob
-    from strata.session import work_dir
 
-    job = DailyBatchJob(spark, work_dir(spark, "warehouse"))
-    job.run(read_all_landed(spark, folder))
+    landed = read_all_landed(spark, folder)
+    last = _union_all([df.agg(F.max(utc_date("LandedAt")).alias("day")) for df in landed.values()]).agg(F.max("day")).first()[0]
+    warehouse = work_dir(spark, "warehouse")
+    job = DailyBatchJob(spark, warehouse)
+    for through in [last - dt.timedelta(days=1), last]:
+        job.run(landed, through)
     return job.table_sizes()
 
 
+def withdraw_faulty_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """What each month's sales gain or lose when all deliveries of March 2024 are taken back."""
+    from strata.plans.batch import DailyBatchJob
+
+    day = utc_date("LandedAt")
+    faulty = (day >= F.lit("2024-03-01").cast("date")) & (day < F.lit("2024-04-01").cast("date"))
+    after = withdrawal.withdraw(read_all_landed(spark, folder), faulty, DailyBatchJob(spark, work_dir(spark, "withdrawn")))
+    return withdrawal.monthly_changes(gold_sales_overview(spark, folder), after)
+
+
 def csv_landing_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write customers' first landings as headed CSV files and read them back with a declared schema."""
-    from strata.session import work_dir
     from strata.sources import csv_landing
     from strata.streaming.runs import appended_rows
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.plans import gold, silver
-from strata.specs import GOLD_TABLES, LANDED_AT, SOURCE_FILE, TABLES
+from strata.sources.store import WarehouseStore
+from strata.specs import GOLD_TABLES, LANDED_AT, SILVER_TABLES, SOURCE_FILE, TABLES
 from strata.streaming.runs import StreamedTables
 
 
@@ -39,23 +42,17 @@ def first_arrivals(lines: DataFrame) -> DataFrame:
     return first.select("OrderDetailID", "f.OrderID", "f.ProductID", "f.Quantity", f"f.{SOURCE_FILE}", f"f.{LANDED_AT}")
 
 
-def streamed_marts(s: StreamedTables) -> dict[str, DataFrame]:
-    items = s.order_items()
-    return gold.all_marts(items, s.master())
-
-
-def table_sizes(s: StreamedTables) -> DataFrame:
-    """Row counts of the streamed raw, silver and gold tables after the last run."""
-    parts = [(("bronze", t), s.appended(t)) for t in TABLES]
-    parts += [(("silver", "orders_enriched"), s.orders()), (("silver", "order_items_enriched"), s.order_items())]
-    marts = streamed_marts(s)
-    parts += [(("gold", m), marts[m]) for m in GOLD_TABLES]
-    frames = [df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(l).alias("layer"), F.lit(t).alias("table"), "rows")
-              for (l, t), df in parts]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def refreshed(s: StreamedTables, store: WarehouseStore) -> DataFrame:
+    """Write the two silver tables from the raw ones, then the five marts from them; returns the row counts of all tables."""
+    store.write("silver", "orders_enriched", s.orders())
+    store.write("silver", "order_items_enriched", s.order_items())
+    orders, items = (store.read("silver", t) for t in SILVER_TABLES)
+    for name, mart in gold.all_marts(items, silver.sales_master(items, orders)).items():
+        store.write("gold", name, mart)
+    parts = [("bronze", t, s.appended(t)) for t in TABLES]
+    parts += [(layer, t, store.read(layer, t)) for layer, names in (("silver", SILVER_TABLES), ("gold", GOLD_TABLES)) for t in names]
+    counts = [df.agg(F.count("*").alias("rows")).select(F.lit(layer).alias("layer"), F.lit(t).alias("table"), "rows") for layer, t, df in parts]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def _split_late(facts: DataFrame, dims: DataFrame, key: str, keep_run: str | None = None) -> tuple[DataFrame, DataFrame]:

@@ -29,13 +29,15 @@ from strata.plans import gold, silver
 from strata.sources import csv_landing
 from strata.specs import GOLD_TABLES, LANDED_AT, SOURCE_FILE, TABLES
 from strata.sources.store import WarehouseStore
+from strata.streaming.ingest import add_first_lines
 
 FACTS = ("order_headers", "ordersdetails")
 
 
 class IncrementalJob:
-    def __init__(self, spark: SparkSession, landing: str, warehouse: str):
+    def __init__(self, spark: SparkSession, landing: str, warehouse: str, bucket_keys: int = 1_000_000):
         self.spark = spark
+        self.bucket_keys = bucket_keys
         self.landing = landing.rstrip("/")
         self.root = warehouse.rstrip("/")
         self.store = WarehouseStore(spark, self.root)
@@ -115,19 +117,9 @@ class IncrementalJob:
 
     def _dedup_lines(self) -> None:
         """Keep the first arrival of each OrderDetailID; later copies are dropped, across restarts."""
-        target = self.silver_path("order_lines_dedup")
-
-        def write_batch(batch: DataFrame, batch_id: int) -> None:
-            first = batch.where(F.col("OrderDetailID").isNotNull()).groupBy("OrderDetailID").agg(
-                F.min(F.struct(LANDED_AT, SOURCE_FILE, "OrderID", "ProductID", "Quantity", "run_date")).alias("f")
-            ).select("OrderDetailID", "f.*")
-            if self.store._exists(target):
-                seen = self.spark.read.parquet(target).select("OrderDetailID")
-                first = first.join(seen, "OrderDetailID", "left_anti")
-            first.withColumn("_batch", F.lit(batch_id)).write.mode("append").parquet(target)
-
         q = (
-            self._raw_stream("ordersdetails").writeStream.foreachBatch(write_batch)
+            self._raw_stream("ordersdetails")
+            .writeStream.foreachBatch(lambda batch, _: add_first_lines(self.store, batch, self.bucket_keys))
             .option("checkpointLocation", self._checkpoint("silver_order_lines_dedup"))
             .trigger(availableNow=True)
             .start()
