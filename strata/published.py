@@ -133,10 +133,12 @@ def supplier_country_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
-    """The sales cube, written as a mart of its own and read back."""
+    """The sales cube over lines and orders that are stored clustered by order; written as a mart of its own and read back."""
     raw = _raw(spark, folder, None)
-    store = WarehouseStore(spark, work_dir(spark, "cube"))
-    store.write("gold", "sales_cube", cube.sales_cube(order_items_enriched_from(raw), orders_enriched_from(raw)))
+    store, files = WarehouseStore(spark, work_dir(spark, "cube")), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    items = store.write_clustered("silver", "order_items_enriched", order_items_enriched_from(raw), "OrderID", files)
+    orders = store.write_clustered("silver", "orders_enriched", orders_enriched_from(raw), "OrderID", files)
+    store.write("gold", "sales_cube", cube.sales_cube(items, orders))
     return store.read("gold", "sales_cube")
 
 
@@ -418,8 +420,9 @@ def stream_customer_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_order_lines_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines as a stream keeps them: the first arrival of each."""
-    ingest = CatchUpIngest(spark, work_dir(spark, "stream"))
-    return ingest.first_lines(landed_path(folder, "ordersdetails")).select("OrderDetailID", "OrderID", "ProductID", "Quantity", SOURCE_FILE, "LandedAt")
+    ingest = CatchUpIngest(spark, work_dir(spark, "stream"), keep_first_lines=True)
+    ingest.run({"ordersdetails": landed_path(folder, "ordersdetails")})
+    return ingest.first_lines().select("OrderDetailID", "OrderID", "ProductID", "Quantity", SOURCE_FILE, "LandedAt")
 
 
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:

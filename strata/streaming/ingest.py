@@ -44,12 +44,15 @@ def add_first_lines(store: WarehouseStore, batch: DataFrame, bucket_keys: int) -
 
 class CatchUpIngest:
     def __init__(self, spark: SparkSession, warehouse: str, paused_after: dt.date | None = None, resumed_on: dt.date | None = None,
-                 bucket_keys: int = 1_000_000):
-        """``warehouse`` holds tables and checkpoints.  No runs were due between ``paused_after`` and ``resumed_on``."""
+                 keep_first_lines: bool = False, bucket_keys: int = 1_000_000):
+        """``warehouse`` holds tables and checkpoints.  No runs were due between ``paused_after`` and ``resumed_on``.
+
+        With ``keep_first_lines``, each batch also goes into a table of order lines that has every line once.
+        """
         self.spark, self.root = spark, warehouse.rstrip("/")
         self.store = WarehouseStore(spark, self.root)
         self.pause = (paused_after, resumed_on)
-        self.bucket_keys = bucket_keys
+        self.keep_first_lines, self.bucket_keys = keep_first_lines, bucket_keys
 
     def run(self, landing: dict[str, str]) -> None:
         """Append what is new in the landing folders, given by table; the tables are read side by side."""
@@ -57,14 +60,10 @@ class CatchUpIngest:
             list(pool.map(self._ingest, landing, landing.values()))
 
     def _ingest(self, table: str, path: str) -> None:
-        self._each_batch(table, path, lambda batch, number: self._append(table, batch, number))
-
-    def _each_batch(self, name: str, path: str, write) -> None:
-        table = name.split("-")[0]
         # As a pattern, the path may also be that of a single file.
         stream = self.spark.readStream.schema(TABLES[table].schema()).parquet(f"{path.rstrip('/')}*")
-        stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{self.root}/_checkpoints/{name}").trigger(
-            availableNow=True).start().awaitTermination()
+        stream.writeStream.foreachBatch(lambda batch, number: self._append(table, batch, number)).option(
+            "checkpointLocation", f"{self.root}/_checkpoints/{table}").trigger(availableNow=True).start().awaitTermination()
 
     def _append(self, table: str, batch: DataFrame, number: int) -> None:
         landings = batch.groupBy(SOURCE_FILE, LANDED_AT).agg(F.count("*").alias("rows"))
@@ -81,11 +80,12 @@ class CatchUpIngest:
         log = judged.select(SOURCE_FILE, LANDED_AT, "rows", "first", F.lit(number).cast("bigint").alias("batch"),
                             run_date_of(utc_date(LANDED_AT), *self.pause).alias("run_date"))
         rows = batch.join(log.where("first").select(SOURCE_FILE, LANDED_AT, "run_date"), [SOURCE_FILE, LANDED_AT])
+        if self.keep_first_lines and table == ORDERS_DETAILS.name:
+            add_first_lines(self.store, rows, self.bucket_keys)
         self.store.write(LAYER, table, rows, companion=log)
 
-    def first_lines(self, path: str) -> DataFrame:
-        """Order lines without later copies of a line; brought up to date from the landing folder by a stream of its own."""
-        self._each_batch(f"{ORDERS_DETAILS.name}-first", path, lambda batch, _: add_first_lines(self.store, batch, self.bucket_keys))
+    def first_lines(self) -> DataFrame:
+        """The appended order lines without later copies of a line; needs ``keep_first_lines``."""
         found = self.store.read(FIRST_LINES, ORDERS_DETAILS.name)
         return self.spark.createDataFrame([], ORDERS_DETAILS.schema()) if found is None else found
 

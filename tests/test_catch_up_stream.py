@@ -23,10 +23,10 @@ def land(spark, folder: str, day: int, name: str, rows: list[tuple]) -> None:
 def test_a_restart_reads_each_file_name_once(spark):
     folder, warehouse = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="wh-")
     paused = dt.date(2024, 1, 3), dt.date(2024, 1, 6)
-    start = lambda: CatchUpIngest(spark, warehouse, *paused, bucket_keys=10)
+    start = lambda: CatchUpIngest(spark, warehouse, *paused, keep_first_lines=True, bucket_keys=10)
     land(spark, folder, 2, "a.csv", [(1, 1, 1, 5), (1, 1, 1, 5), (None, 1, 1, 5)])
     start().run({"ordersdetails": folder})
-    assert start().first_lines(folder).count() == 1
+    assert start().first_lines().count() == 1
     land(spark, folder, 4, "a.csv", [(9, 9, 9, 9)])  # a made-up file that lands again with other rows
     land(spark, folder, 4, "b.csv", [(1, 1, 1, 7), (25, 2, 1, 1)])
     land(spark, folder, 5, "b.csv", [(1, 1, 1, 7), (25, 2, 1, 1)])
@@ -41,8 +41,8 @@ def test_a_restart_reads_each_file_name_once(spark):
     batch = spark.read.schema(SPEC.schema()).parquet(folder)
     again._append("ordersdetails", batch, 1)  # a batch repeated after a failure
     assert spark_rows(again.appended("ordersdetails")) == before
-    lines = {r["OrderDetailID"]: r["Quantity"] for r in start().first_lines(folder).collect()}
-    assert lines == {1: 5, 25: 1, 9: 9}
+    lines = {r["OrderDetailID"]: r["Quantity"] for r in start().first_lines().collect()}
+    assert lines == {1: 5, 25: 1}
 
 
 def test_marts_from_one_pass_equal_single_ones(spark, sf0001):
