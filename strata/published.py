@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strata.functions.scalar import MONEY, month_label, utc_date
 from strata.operators import quality, sketches
 from strata.operators.replay import DeliveryReplay
-from strata.plans import cube, dashboard, forecast, gold, history, landing_reports, silver, withdrawal
+from strata.plans import cube, dashboard, forecast, gold, history, landing_reports, releases, silver, withdrawal
 from strata.plans.raw import RawLayer
 from strata.session import work_dir
 from strata.sources.landing import landed_path, read_all_landed, read_landed
@@ -210,6 +210,12 @@ def quarantine_orders(spark: SparkSession, folder: str) -> DataFrame:
     return bad
 
 
+def quarantine_release_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stay of an order line in quarantine, by a check at the end of each day."""
+    raw = _raw(spark, folder, ["ordersdetails", "products"])
+    return releases.quarantine_stays(raw.replay("ordersdetails"), raw.replay("products"))
+
+
 QUARANTINED_ITEM_COLUMNS = [
     "OrderDetailID", "OrderID", "ProductID", "Quantity", "Price", "ProductName", "LineRevenue", "SourceFile",
 ]
