@@ -22,6 +22,27 @@ BLOCK_WORDS = 1_000_000
 SHARD_WORDS = 8_000_000
 #: A source is repeated at most so many times.
 MOST_REPEATS = 3
+#: After so many levels the nodes of the splitting tree are spread over the cluster.
+ONE_TASK_LEVELS = 6
+
+
+def keyed(rows: DataFrame, digest: Column) -> DataFrame:
+    """``rows`` with ``key``, a fixed random number that no other row has, however many equal rows there are.
+
+    The key comes from ``digest``, a hash of the row, and from a count of the rows that share it.  So the same table gives
+    the same keys, however it is partitioned.
+    """
+    first = stored(rows.withColumn("_digest", digest).withColumn("_n", F.monotonically_increasing_id()), "mix-rows")
+    # Equal rows are counted within each partition first, so that no task holds all of them.
+    part = F.shiftright("_n", 33).alias("_part")
+    parts = first.groupBy("_digest", part).agg(F.count("*").alias("rows"))
+    before = F.sum("rows").over(Window.partitionBy("_digest").orderBy("_part")) - F.col("rows")
+    crowded = parts.withColumn("before", before).where("rows > 1 or before > 0").drop("rows")
+    inside = F.row_number().over(Window.partitionBy("_digest", "_part").orderBy("_n")) - 1
+    again = first.select("_digest", "_n", part).join(crowded, ["_digest", "_part"]).select("_n", (inside + F.col("before")).alias("_copy"))
+    copies = stored(again.where("_copy > 0"), "mix-copies")
+    return first.join(broadcast_if_small(copies), "_n", "left").withColumn(
+        "key", F.xxhash64("_digest", F.coalesce("_copy", F.lit(0).cast("bigint")))).drop("_digest", "_n", "_copy")
 
 
 def source_targets(sized: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
@@ -47,8 +68,8 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Da
 
 
 def _place(salt: int) -> Column:
-    """The fixed random place of a document, from its id and size."""
-    return F.xxhash64("doc_id", "size", F.lit(salt))
+    """The fixed random place of a row."""
+    return F.xxhash64("key", F.lit(salt))
 
 
 def _block(source_size: Column, block_words: int) -> Column:
@@ -58,7 +79,9 @@ def _block(source_size: Column, block_words: int) -> Column:
 def _shards(quotas: DataFrame, shards: int) -> DataFrame:
     """(``shard``, ``quota``): the array of block quotas dealt to the leaves of the splitting tree."""
     nodes = quotas.select(F.lit(0).alias("first"), F.lit(shards).alias("count"), F.col("quota"))
-    for _ in range((shards - 1).bit_length()):
+    for level in range((shards - 1).bit_length()):
+        if level == ONE_TASK_LEVELS:
+            nodes = nodes.repartition("first")
         half = F.floor(F.col("count") / 2).cast("int")
         total = F.aggregate("quota", F.lit(0).cast("bigint"), lambda a, q: a + q)
         start = F.struct(F.array().cast("array<bigint>").alias("left"), total.alias("total"),
@@ -91,10 +114,10 @@ def _fill(inside: DataFrame, passes: int = 5) -> DataFrame:
     state = inside.withColumn("place", _place(2)).withColumn("taken", F.lit(False)).withColumn("cuts", F.array())
     for n in range(passes):
         free = ~F.col("taken") & (F.col("size") <= F.col("room"))
-        state = state.withColumn("sum", F.sum(F.when(free, F.col("size"))).over(block.orderBy("place", "doc_id")))
+        state = state.withColumn("sum", F.sum(F.when(free, F.col("size"))).over(block.orderBy("place")))
         hit = F.coalesce(free & (F.col("sum") <= F.col("room")), F.lit(False))
         cut = F.array(F.struct("room", F.max(F.when(hit, F.col("place"))).over(block).alias("place")))
-        state = state.select("at", "block", "doc_id", "size", "place", (F.col("taken") | hit).alias("taken"),
+        state = state.select("at", "block", "size", "place", (F.col("taken") | hit).alias("taken"),
                              (F.concat("cuts", cut) if n else cut).alias("cuts"),
                              (F.col("room") - F.coalesce(F.max(F.when(hit, F.col("sum"))).over(block), F.lit(0))).alias("room"))
     return state.groupBy("at", "block").agg(F.first("cuts").alias("cuts"))
@@ -109,6 +132,7 @@ def _with_targets(sized: DataFrame, targets: DataFrame) -> DataFrame:
 def draw_blocks(sized: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
     """One row per block that the mix takes: its ``draws`` (repeat and shard) and ``cuts``.
 
+    ``sized`` has ``source``, ``size`` and the ``key`` of each row.
     Whole repeats of a source take all its blocks.  The rest of the target takes blocks in order; of the block that
     crosses it, the last repeat takes only the documents within the ``cuts`` (NULL for other blocks).
     """
@@ -119,7 +143,7 @@ def draw_blocks(sized: DataFrame, targets: DataFrame, block_words: int = BLOCK_W
     left = F.col("target") - repeats * F.col("source_size") - before
     blocks = stored(blocks.withColumn("repeats", repeats).withColumn("left", left), "mix-blocks")
     crossed = blocks.where("left > 0 and left < words").select("at", "block", F.col("left").alias("room"))
-    cuts = _fill(rows.join(broadcast_if_small(crossed), ["at", "block"]).select("at", "block", "doc_id", "size", "room"))
+    cuts = _fill(rows.join(broadcast_if_small(crossed), ["at", "block"]).select("at", "block", "key", "size", "room"))
     times = F.col("repeats") + F.when(F.col("left") > 0, 1).otherwise(0)
     drawn = (blocks.join(cuts, ["at", "block"], "left").withColumn("times", times.cast("bigint")).where("times > 0")
              .withColumn("repeat", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("times")))))
@@ -155,9 +179,10 @@ def mixed(docs: DataFrame, size: Column) -> DataFrame:
     ``size`` is a document's size in words.  A partition holds whole shards, ordered by a fixed random key.  The
     columns are those of ``docs``.  Empty tables give an empty mix, documents without words are never drawn.
     """
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "source", size.cast("bigint").alias("size"))
+    rows = keyed(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "source", size.cast("bigint").alias("size")),
+                 F.xxhash64("row.doc_id", "source", "row.text"))
     narrow = stored(rows.drop("row"), "mix-sizes")
     targets = stored(source_targets(narrow), "mix-targets")
-    taken = assign(rows, targets, draw_blocks(narrow, targets)).where("size > 0").select("row", "doc_id", F.explode("draws").alias("d"))
-    order = F.xxhash64("doc_id", "d.repeat", "d.shard")
+    taken = assign(rows, targets, draw_blocks(narrow, targets)).where("size > 0").select("row", "key", F.explode("draws").alias("d"))
+    order = F.xxhash64("key", "d.repeat", "d.shard")
     return taken.withColumn("order", order).repartition("d.shard").sortWithinPartitions("d.shard", "order").select("row.*")

@@ -70,12 +70,13 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words the mix of all sources takes of every document."""
+    """How many words the mix of all sources takes of every document, and the output shard of each time that it is taken."""
     docs = _table(spark, sf_dir, "documents")
-    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
+    sized = stored(mixing.keyed(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")),
+                                F.xxhash64("doc_id", "source", "size")), "mix-sizes")
     targets = stored(mixing.source_targets(sized), "mix-targets")
     taken = mixing.assign(sized, targets, mixing.draw_blocks(sized, targets))
-    return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("draws")).alias("taken"))
+    return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("draws")).alias("taken"), F.col("draws.shard").alias("shards"))
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
