@@ -4,7 +4,7 @@ Known formats are assignments to a secret-like name, access key ids and long hex
 strings.  Beyond them, a window slides over every long string; counts of its
 characters are updated as it moves and give its Shannon entropy.  What counts as
 random depends on the alphabet of the string and on the window.  Allow-listed
-strings pass.
+parts of a string pass; what stands beside them is judged for itself.
 """
 
 from __future__ import annotations
@@ -33,8 +33,10 @@ _SEPARATOR = re.compile(r"[+/_=-]+")
 CLASSES = ((re.compile(r"[0-9]*"), None), (re.compile(r"[0-9a-f]+|[0-9A-F]+"), (2.5, 2.74)), (re.compile(r"[a-z]+|[A-Z]+"), None),
            (re.compile(r"[A-Za-z]+"), (3.15, 3.47)), (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), (2.94, 3.19)), (re.compile(r"[A-Za-z0-9+/_=-]+"), (3.2, 3.53)))
 _WORD = r"(?:[A-Z]?[a-z]+(?:[A-Z][a-z]{2,}|By|Id|In|Is|Of|On|To)*[0-9]*|[A-Z]+|[0-9]*)"
-#: Strings that look random and are none: UUIDs, alphabets and digit runs in order, words and numbers in paths and names.
-ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r".*(abcdefghijkl|ABCDEFGHIJKL|0123456789).*", rf"{_WORD}(?:[+/_=-]{_WORD})*")
+_ORDERED = "abcdefghijkl" + "".join(f"(?:{c}" for c in "mnopqrstuvwxyz") + ")?" * 14
+#: Parts that look random and are none: UUIDs, alphabets and digits in order, and strings made of words and numbers only, as in paths and names.
+ALLOWED = (r"(?<![0-9a-fA-F])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9a-fA-F])", _ORDERED, _ORDERED.upper(), "0123456789",
+           rf"\A{_WORD}(?:[+/_=-]{_WORD})*\Z")
 
 _CLOGC = [0.0, *[c * log2(c) for c in range(1, WINDOW + 1)]]
 
@@ -75,21 +77,31 @@ def is_random(s: str) -> bool:
     return False
 
 
+def _judged(candidate: re.Match, allowed: re.Pattern) -> Iterator[tuple[int, int]]:
+    """The spans that the allowed parts of a candidate leave over; the whole candidate if there are none."""
+    at = 0
+    for m in allowed.finditer(candidate[0]):
+        if m.end() > m.start():
+            yield candidate.start() + at, candidate.start() + m.start()
+            at = m.end()
+    yield candidate.start() + at, candidate.end()
+
+
 def find(text: str, allowed: re.Pattern) -> list[tuple[int, int, str]]:
     """(start, end, kind) of all secrets, by start and kind.  Random strings are left out only where known formats cover them whole."""
     spans = [(*m.span(), "assign") for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
     spans += [(*m.span(), "access") for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     spans += [(*m.span(), "hex") for m in _HEX.finditer(text)]
     known, at = sorted(spans), 0
-    for m in _CANDIDATE.finditer(text):
-        if not allowed.fullmatch(m[0]) and is_random(m[0]):
-            while at < len(known) and known[at][1] <= m.start():
+    for start, end in (span for m in _CANDIDATE.finditer(text) for span in _judged(m, allowed)):
+        if end - start >= SHORT_WINDOW and is_random(text[start:end]):
+            while at < len(known) and known[at][1] <= start:
                 at += 1
-            covered, i = m.start(), at
+            covered, i = start, at
             while i < len(known) and known[i][0] <= covered:
                 covered, i = max(covered, known[i][1]), i + 1
-            if covered < m.end():
-                spans.append((*m.span(), "entropy"))
+            if covered < end:
+                spans.append((start, end, "entropy"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
@@ -100,6 +112,7 @@ def _any_of(patterns: tuple[str, ...]) -> re.Pattern:
 def scan(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
     """``docs`` with ``secrets``: an array of (``kind``, ``start``, ``end``), in code points, the end excluded.
 
+    ``allowed`` are patterns of parts that are no secrets, however random they look.
     NULL and empty texts have none.  All other columns and repeated rows pass through; a column named ``secrets`` is replaced.
     """
     allow = _any_of(allowed)
