@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PASSAGE_WORDS = 100
-#: The network is fitted on at most so many labelled documents, and so many passages of each, evenly spread.
+#: The network is fitted on all passages of at most so many labelled documents.
 TRAINING_DOCUMENTS = 4000
-TRAINING_PASSAGES = 24
 HIDDEN = 16
 EPOCHS = 40
 BATCH = 64
@@ -105,20 +104,22 @@ def fit(bags: list[np.ndarray], labels: np.ndarray) -> Network:
 def train(docs: DataFrame, labels: DataFrame) -> Network:
     """Fits the network on a bounded sample of ``docs`` (``doc_id``, ``text``) with a 0 or 1 in ``labels.quality``.
 
-    The sample is chosen by a hash of the document id.  Without labelled documents all scores are near one half.
+    The sample is chosen by a hash of the document id.  Ids with contradictory labels are left out.  Where several texts
+    share a labelled id, one of them, chosen by a hash, stands for it.  Without labelled documents all scores are near one half.
     """
-    known = labels.where("quality in (0, 1) and doc_id is not null").join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = known.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
+    known = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(
+        F.min("quality").alias("quality"), F.max("quality").alias("highest")).where("quality = highest")
+    present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = present.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
 
     @F.pandas_udf("binary")
     def bags(texts: pd.Series) -> pd.Series:
-        def some(x: np.ndarray) -> bytes:
-            return x[np.unique(np.linspace(0, len(x) - 1, TRAINING_PASSAGES).astype(int))].tobytes()
-        return pd.Series([some(encode(t)) for t in texts])
+        return pd.Series([encode(t).tobytes() for t in texts])
 
     text = F.coalesce("text", F.lit("")).cast("binary")
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", bags(text).alias("bag"))
-    seen = sorted(rows.collect(), key=lambda r: (r["doc_id"], r["quality"], bytes(r["bag"])))
+    one = docs.select("doc_id", text.alias("text")).join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(
+        F.min_by("text", F.xxhash64("text")).alias("text"), F.first("quality").alias("quality"))
+    seen = sorted(one.select("doc_id", "quality", bags("text").alias("bag")).collect(), key=lambda r: r["doc_id"])
     return fit([np.frombuffer(r["bag"], np.float32).reshape(-1, WIDTH) for r in seen], np.array([float(r["quality"]) for r in seen]))
 
 
