@@ -99,9 +99,12 @@ def thresholds(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``rows`` come from ``measured``; ``labels`` has ``doc_id`` and ``quality``: 1 good, 0 bad, anything else ignored.
     A stratum needs hundreds of good documents before any cutoff is safe, so the table stays far smaller than the labels.
+    Every labelled id is one piece of evidence, however many labels or documents carry it: contradictory labels are left
+    out, and of different documents with one id the first by stratum and counts stands for it.
     """
-    known = labels.where("quality in (0, 1)").select("doc_id", "quality")
-    labelled = rows.select(F.col("row.doc_id").alias("doc_id"), "stratum", "m").join(known, "doc_id")
+    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("highest"))
+    matched = rows.select(F.col("row.doc_id").alias("doc_id"), "stratum", "m").join(known.where("quality = highest"), "doc_id")
+    labelled = matched.groupBy("doc_id").agg(F.min(F.struct("stratum", "m")).alias("d"), F.first("quality").alias("quality")).select("quality", "d.*")
     rejected = [F.struct(F.lit(name).alias("rule"), F.lit(c).alias("cutoff"), (share > c).alias("hit"))
                 for name, share in _shares(F.col("m")).items() for c in CUTOFFS]
     tried = labelled.select("stratum", "quality", F.explode(F.array(*rejected)).alias("r"))
