@@ -11,6 +11,7 @@ where it stands without its prefix.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -156,10 +157,19 @@ class Field(NamedTuple):
         return _softmax(belief)
 
 
+def first_touched(ranges: Iterable[tuple[int, int]], spans: list[tuple[int, int, str]]) -> Iterator[tuple[int, int, str] | None]:
+    """For each range, the first span that overlaps it.  Both are in order of their starts, so one walk along both is enough."""
+    at = 0
+    for start, end in ranges:
+        while at < len(spans) and spans[at][1] <= start:
+            at += 1
+        yield spans[at] if at < len(spans) and spans[at][0] < end else None
+
+
 def _training_rows(text: str) -> list[dict]:
     """Each token's features, the label that the rules give it, and the labels of its neighbours by edge type."""
-    found, spans = tokens(text), rule_spans(text)
-    labels = [next((1 + KINDS.index(k) for a, b, k in spans if a < t.end and t.start < b), 0) for t in found]
+    found = tokens(text)
+    labels = [1 + KINDS.index(s[2]) if s else 0 for s in first_touched(((t.start, t.end) for t in found), rule_spans(text))]
     near: list[list[int]] = [[] for _ in found]
     for i, j, kind in edges(found):
         near[i].append((kind * 2 + 1) * 8 + labels[j])
@@ -222,7 +232,7 @@ def find(text: str, field: Field) -> list[tuple[int, int, str]]:
             elif end > start:
                 spans.append((start, end, kind))
                 surest.append(sure)
-    added = [s for s, sure in zip(spans, surest) if sure >= SURE and not any(a < s[1] and s[0] < b for a, b, _ in known)]
+    added = [s for s, sure, hit in zip(spans, surest, first_touched((s[:2] for s in spans), known)) if sure >= SURE and not hit]
     return sorted(known + added, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

@@ -4,6 +4,7 @@ import math
 import random
 import re
 import string
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -158,10 +159,24 @@ def test_quality_network_gradient_and_held_out_accuracy(spark):
     assert 0 <= got[900] == got[901] <= 1
 
 
+def test_quality_training_reads_whole_texts_and_few_rows_of_a_shared_id(spark, monkeypatch):
+    """What makes these made-up texts bad is one passage, late in a long text."""
+    fitted = []
+    fit = passage_quality.fit
+    monkeypatch.setattr(passage_quality, "fit", lambda bags, labels: fitted.append((bags, labels)) or fit(bags, labels))
+    words = random.Random(16)
+    rows = [(i, prose(words, 4000) + " $$$ ###" * 50 * (i % 2)) for i in range(40)] + [(900, f"w{i}") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(40)] + [(900, 1)] * 5 + [(3, 1)], "doc_id bigint, quality int")
+    passage_quality.train(docs, labels)
+    bags, marks = fitted[0]
+    assert len(bags) == 40 and sorted(map(len, bags)) == [1] + [40] * 20 + [41] * 19 and marks.sum() == 21
+
+
 def test_mix_meets_targets_and_splits_blocks_exactly(spark):
     rng = random.Random(8)
     rows = [(i, rng.choice(["a", "a", "a", "b", None]), rng.choice([0, 5, 50, 100])) for i in range(3000)]
-    sized = spark.createDataFrame([*rows, (5000, "tiny", 7)], "doc_id bigint, source string, size bigint")
+    sized = mixing.keyed(spark.createDataFrame([*rows, (5000, "tiny", 7)], "doc_id bigint, source string, size bigint"), F.xxhash64("doc_id"))
     targets = mixing.source_targets(sized).cache()
     t = {r["source"]: r for r in targets.collect()}
     assert sum(r["target"] for r in t.values()) == pytest.approx(sum(r["source_size"] for r in t.values()))
@@ -175,6 +190,24 @@ def test_mix_meets_targets_and_splits_blocks_exactly(spark):
     assert len(shards) > 3 and max(shards.values()) - min(shards.values()) <= 2
 
 
+def test_mix_meets_targets_when_rows_share_an_id(spark):
+    rows = [(7, "a", 100)] * 3000 + [(7, "b", 90 + i % 20) for i in range(2000)] + [(i, "c", 50) for i in range(1000)]
+    table = spark.createDataFrame(rows, "doc_id bigint, source string, size bigint")
+    results = []
+    for parts in (3, 5):
+        sized = mixing.keyed(table.repartition(parts), F.xxhash64("doc_id", "source", "size")).cache()
+        assert sized.select("key").distinct().count() == len(rows)
+        targets = mixing.source_targets(sized)
+        plan = mixing.draw_blocks(sized, targets, block_words=20_000, shard_words=50_000)
+        blocks = sized.groupBy("source", mixing._block(F.lit(300_000), 20_000)).count().where("source = 'a'").collect()
+        assert len(blocks) == 15 and max(r["count"] for r in blocks) < 300
+        taken = mixing.assign(sized, targets, plan, block_words=20_000).groupBy("source").agg(
+            F.sum(F.col("size") * F.size("draws")).alias("taken"), F.first("target").alias("target")).orderBy("source").collect()
+        assert all(r["taken"] == pytest.approx(r["target"], rel=0.01) for r in taken)
+        results.append(taken)
+    assert results[0] == results[1]
+
+
 def test_exact_distributions(spark):
     n, p = 300, 0.02
     got = spark.range(6).select(exact.binomial_at_most(F.col("id"), F.lit(n), p)).collect()
@@ -217,6 +250,14 @@ def test_safe_thresholds_keep_good_documents(spark):
     assert all(i in kept for i, q in labels if q) and not any(i in kept for i, q in labels if not q and i % 100)
 
 
+def test_a_shared_id_is_one_piece_of_evidence(spark):
+    """Thousands of rows and labels with one id must not make any cutoff look safe."""
+    table = spark.createDataFrame([(7, f"w{i} " * 60 + "### $$$" * (i % 2), "en") for i in range(2000)], "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(7, 1)] * 2000 + [(8, 0), (8, 1), (None, 1)], "doc_id bigint, quality int")
+    assert quality_rules.thresholds(quality_rules.measured(table), labels).isEmpty()
+    assert quality_rules.accepted(table, labels).isEmpty()  # each text repeats one word
+
+
 def test_personal_data_rules_and_repeats(spark):
     """All names, addresses and numbers here are made up."""
     rng = random.Random(10)
@@ -233,6 +274,16 @@ def test_personal_data_rules_and_repeats(spark):
     assert all([k for _, k, _ in found[i]] == ["phone", "email", "ip"] for i in range(300))
 
 
+def test_first_touched_span_equals_a_search_of_all_spans():
+    rng = random.Random(12)
+    for _ in range(300):
+        spans = sorted((a, a + rng.randint(1, 12), "ip") for a in rng.sample(range(60), 6))
+        cuts = sorted(rng.sample(range(70), 12))
+        ranges = list(zip(cuts[::2], cuts[1::2]))
+        direct = [next((s for s in spans if s[0] < b and a < s[1]), None) for a, b in ranges]
+        assert list(personal_data.first_touched(ranges, spans)) == direct
+
+
 def test_secrets_and_entropy(spark):
     """All credentials here are made up."""
     random_text = "q7Zk2LmX9vB4tR8wN3cY6h"
@@ -259,6 +310,15 @@ def test_random_strings_of_every_alphabet_are_secrets(alphabet):
         assert not secret_scan.find(plain, allowed)
 
 
+def test_only_the_allowed_part_of_a_string_passes():
+    """All credentials here are made up."""
+    key, allowed = "q7Zk2LmX9vB4tR8wN3cY6hJ1sD5fG0pKaUeWiOyT", secret_scan._any_of(secret_scan.ALLOWED)
+    masked = lambda text: [text[a:b].strip("/-_") for a, b, _ in secret_scan.find(text, allowed)]
+    for plain in ("0123456789", "abcdefghijklmnop", "123e4567-e89b-12d3-a456-426614174000"):
+        assert masked(f"{plain}/{key}") == masked(f"{key}/{plain}") == masked(f"see {plain}-{key}_{plain}") == [key]
+    assert not masked(string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/")
+
+
 def test_secrets_joined_to_known_formats_are_masked_whole(spark):
     """All credentials here are made up."""
     key_id, key, digest = "AKIA" + "QX7MZ2LKW9TB4RVN", "q7Zk2LmX9vB4tR8wN3cY6hJ1sD5fG0pKaUeWiOyT", "3f9a1c7e5b2d8046" * 2
@@ -286,7 +346,7 @@ def test_packing_keeps_every_word_and_all_constraints(docs, texts, monkeypatch):
     pieces = defaultdict(list)
     for s in packed:
         assert s["n_words"] == sum(len(WORD.findall(t)) for t in s["texts"]) <= 256
-        assert max(Counter(t for t in s["texts"]).values()) == 1
+        assert max(Counter(t for t in s["texts"] if WORD.search(t)).values(), default=1) == 1
         for d, first, t in zip(s["doc_ids"], s["first_words"], s["texts"]):
             pieces[d].append((first, t))
     for i, t in enumerate(texts):
@@ -313,3 +373,41 @@ def test_packer_takes_the_tightest_compatible_sequence():
     done = packer.pack([p(1, "c", 2), p(1, "d", 4)])  # the tightest one already holds cluster 2
     assert [sorted(x.words for x in s.pieces) for s in done] == [[1, 1, 8]]
     assert [sorted(x.words for x in s.pieces) for s in packer.open] == [[2, 7]]
+
+
+def test_packer_equals_a_search_of_all_sequences():
+    rng = random.Random(14)
+    for _ in range(100):
+        window = [packing.Piece(str(i), 0, rng.randint(1, 9), "", rng.choice("abcdef"), rng.randrange(25)) for i in range(40)]
+        packer = packing.Packer(capacity=20, per_source=3)
+        done = packer.pack(window) + packer.open
+        order = [p for s in done for p in s.pieces]
+        assert sorted(order) == sorted(window)
+        # Every sequence but the one that took a piece was fuller than it could be, less tight, or in conflict.
+        repeated = {c for c, n in Counter(p.cluster for p in window).items() if n > 1}
+        sources, clusters = list(dict.fromkeys(p.source for p in window)), [c for c in dict.fromkeys(p.cluster for p in window) if c in repeated]
+        direct: list[list[packing.Piece]] = []
+        rank = lambda p: (-p.words, sources.index(p.source), clusters.index(p.cluster) if p.cluster in repeated else -1)
+        for p in sorted(window, key=rank):
+            fits = [(20 - sum(x.words for x in s), i) for i, s in enumerate(direct) if sum(x.words for x in s) + p.words <= 20
+                    and sum(x.source == p.source for x in s) < 3 and all(x.cluster != p.cluster for x in s)]
+            if fits:
+                direct[min(fits)[1]].append(p)
+            else:
+                direct.append([p])
+        if max(Counter(p.source for p in window).values()) <= 3 * -(-sum(p.words for p in window) // 20):
+            assert sorted(map(sorted, direct)) == sorted(sorted(s.pieces) for s in done)
+
+
+def test_packing_copies_wordless_texts_and_one_source():
+    piece = lambda i, words, cluster: packing.Piece(str(i), 0, words, "", "a", cluster)
+    packer = packing.Packer()
+    alone = packer.pack([piece(i, 20, i) for i in range(8000)]) + packer.open
+    assert len(alone) <= 80  # 160,000 words
+    packer = packing.Packer()
+    began = time.monotonic()
+    assert len(packer.pack([piece(i, 5, 1) for i in range(100_000)]) + packer.open) == 100_000
+    assert time.monotonic() - began < 30  # trying all sequences for each copy would take many minutes
+    packer = packing.Packer()
+    empty = packer.pack([piece(i, 0, 1) for i in range(5000)] + [piece(1, 9, 2)]) + packer.open
+    assert sorted(len(s.pieces) for s in empty) == [905, 2048, 2048]
