@@ -14,7 +14,8 @@ has a declarative equivalent: the stored row of a key is its row in the latest
 applied delivery that carries it.  That is one aggregation per (delivery, key),
 a join with the (few) rejected deliveries and one aggregation per key, so a
 single day's deliveries and the whole landing history are handled by the same
-plan, on any number of executors.  A stored table can be given as the state
+plan, on any number of executors.  Rows are shuffled and sorted once, by key; all
+these steps work on that order.  A stored table can be given as the state
 before the deliveries; it then acts as an applied delivery that precedes them.
 """
 
@@ -48,7 +49,7 @@ class DeliveryReplay:
         self.stored = stored.select(*spec.all_columns) if stored is not None else None
         # ``stored`` may be the part of a table that the deliveries can touch; this is then the size of the whole.
         self._stored_rows = stored_rows
-        # keep(name, df) -> df may store an intermediate result and return it read back.
+        # keep(name, df) -> df may store a report and return it read back.
         self._keep = keep
 
     # -- building blocks -------------------------------------------------
@@ -57,16 +58,19 @@ class DeliveryReplay:
 
     @cached_property
     def per_key(self) -> DataFrame:
-        """One row per delivery and non-NULL key: the row, a conflict flag and the row count."""
+        """One row per delivery and non-NULL key: the row, a conflict flag and the row count.
+
+        Few rows of a delivery share a key, so summing them up before the shuffle would only sort all rows twice.
+        """
         row = self._row()
-        df = (
+        return (
             self.deliveries.where(F.col(self.key).isNotNull())
-            .groupBy(*_DELIVERY, self.key)
+            .repartition(self.key)
+            .groupBy(self.key, LANDED_AT, SOURCE_FILE)
             .agg(F.min(row).alias("_row"), F.max(row).alias("_hi"), F.count(F.lit(1)).alias("_rows"))
             .withColumn("_conflict", ~F.col("_row").eqNullSafe(F.col("_hi")))
             .drop("_hi")
         )
-        return self._keep("per_key", df) if self._keep else df
 
     @cached_property
     def rejected(self) -> DataFrame:
@@ -74,8 +78,13 @@ class DeliveryReplay:
         return self.per_key.where("_conflict").select(*_DELIVERY).distinct()
 
     def _without_rejected(self, df: DataFrame) -> DataFrame:
-        """Drop rows of rejected deliveries; adaptive execution broadcasts their few names when it has measured them."""
-        return df.join(self.rejected, _DELIVERY, "left_anti")
+        """Drop rows of rejected deliveries.
+
+        Their names are broadcast: they are landing files, few beside their rows, which would otherwise all be shuffled by file.
+        """
+        names = F.broadcast(self.rejected.select(*[F.col(c).alias(f"_{c}") for c in _DELIVERY]))
+        # Null-safe, so that both sides read the same rows and share one shuffle.
+        return df.join(names, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in _DELIVERY], "left_anti")
 
     def applied_deliveries(self) -> DataFrame:
         """(SourceFile, LandedAt) of every delivery that is not rejected."""
@@ -105,7 +114,7 @@ class DeliveryReplay:
 
     def _flatten(self, df: DataFrame, row: str = "_row") -> DataFrame:
         return df.select(
-            *[F.col(self.key) if c == self.key else F.col(f"{row}.{c}").alias(c) for c in self.spec.column_names],
+            *[F.col(self.key if c == self.key else f"{row}.{c}").alias(c) for c in self.spec.column_names],
             *_DELIVERY,
         )
 
@@ -131,11 +140,11 @@ class DeliveryReplay:
         _next_from (LandedAt of the next applied delivery of the key, or NULL).
         The window holds the versions of one key: at most one per delivery.
         """
-        w = Window.partitionBy(self.key).orderBy("_seq", LANDED_AT, SOURCE_FILE)
-        df = self.applied.select(
+        order = [LANDED_AT, SOURCE_FILE] if self.stored is None else ["_seq", LANDED_AT, SOURCE_FILE]
+        w = Window.partitionBy(self.key).orderBy(*order)
+        return self.applied.select(
             "*", F.lag("_row").over(w).alias("_prev"), F.lead(LANDED_AT).over(w).alias("_next_from")
         )
-        return self._keep("versions", df) if self._keep else df
 
     def report(self, table: str | None = None) -> DataFrame:
         """One row per delivery: status, incoming_rows, new_rows, total_rows (after the delivery)."""

@@ -1,6 +1,7 @@
 """Replayed upserts on small hand-made deliveries, including odd rows."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -95,3 +96,11 @@ def test_key_quarantine_holds_the_offending_rows(deliveries):
         ("shippers/c.csv", 2, "conflicting_key"), ("shippers/c.csv", 2, "conflicting_key"),
     ]
     assert sum(1 for x in rows if x.issue == "null_key") == 3
+
+
+def test_all_rows_are_shuffled_once(deliveries):
+    """The rejected deliveries are found in the same shuffled rows as the latest version of each key."""
+    state = DeliveryReplay(deliveries, SHIPPERS).state()
+    state._jdf.collectAsList()
+    plan = state._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"- Exchange hashpartitioning\(ShipperID#\d+L, \d+\)", plan)) == 1 and "ReusedExchange" in plan
