@@ -13,6 +13,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Rows that a task should get to sort at once.
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(df: DataFrame) -> int | None:
+    """The number of parts into which to shuffle ``df``, so that none has many more than ``ROWS_PER_TASK`` rows.
+
+    Landed rows take ten times their compressed size in memory.  Adaptive execution merges parts by compressed size, so
+    a task of a large table would get millions of rows to sort and spill them.  None for a table that is too small for that.
+    """
+    if df.isStreaming:
+        return None
+    spark, tasks = df.sparkSession, -(-df.count() // ROWS_PER_TASK)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return None
+    return max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _numbers_hash(df: DataFrame) -> Column:
+    """A hash of the row's whole numbers: its keys and quantities."""
+    return F.xxhash64(*[F.col(c) for c, kind in df.dtypes if kind in ("bigint", "int")])
+
+
+def dealt_out(df: DataFrame, tasks: int | None) -> DataFrame:
+    """``df`` in ``tasks`` even parts, for plans that sort or group each part of a wide result; unchanged without ``tasks``.
+
+    Rows are cheap to move before lookups widen them.  A file of them, read as one part, can hold many millions.
+    """
+    return df.repartition(tasks, _numbers_hash(df)) if tasks else df
+
 
 def lookup(
     fact: DataFrame,
@@ -22,11 +52,13 @@ def lookup(
     columns: dict[str, str] | Sequence[str] = (),
     fixed_size: bool = False,
     condition: Column | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Left-join ``dim`` onto ``fact`` by equal non-NULL keys, adding renamed columns.
 
     ``columns`` maps dimension column -> output name (or lists names kept as is).
     ``condition`` is an extra predicate over the aliased sides ``f`` and ``d``.
+    ``tasks`` is the number of parts of the join, if it is not broadcast: the dimension is dealt out so and the facts follow.
     Every fact row is kept; a NULL or unknown key gives NULLs; several matching
     dimension rows repeat the fact row.
     """
@@ -39,6 +71,8 @@ def lookup(
     )
     if fixed_size:
         d = F.broadcast(d)
+    elif tasks:
+        d = d.repartition(tasks, "__k")
     f = spread_null_keys(fact, fact_key).alias("f")
     d = d.alias("d")
     cond = (F.col("f.__nk") == F.col("d.__nk")) & (F.col("f.__jk") == F.col("d.__k"))
@@ -54,11 +88,12 @@ def spread_null_keys(fact: DataFrame, key: str) -> DataFrame:
     A NULL key never matches, yet a plain equi-join hashes every such row to
     one partition.  Here such rows get __nk = true (so they still match
     nothing) and a deterministic salt from their own values as __jk, which
-    spreads them over all partitions of the shuffle.
+    spreads them over all partitions of the shuffle.  Whole numbers (the other
+    keys and quantities) are enough for that; text would have to be carried
+    along for it by plans that need none.
     """
     k = F.col(key)
-    salt = F.xxhash64(*[F.col(c) for c in fact.columns])
-    return fact.withColumns({"__nk": k.isNull(), "__jk": F.when(k.isNull(), salt).otherwise(k.cast("bigint"))})
+    return fact.withColumns({"__nk": k.isNull(), "__jk": F.when(k.isNull(), _numbers_hash(fact)).otherwise(k.cast("bigint"))})
 
 
 def stream_lookup_condition() -> Column:

@@ -26,6 +26,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.joins import tasks_for
 from strata.specs import LANDED_AT, SOURCE_FILE, TableSpec
 
 _DELIVERY = [SOURCE_FILE, LANDED_AT]
@@ -62,10 +63,10 @@ class DeliveryReplay:
 
         Few rows of a delivery share a key, so summing them up before the shuffle would only sort all rows twice.
         """
-        row = self._row()
+        row, tasks = self._row(), tasks_for(self.deliveries)
         return (
             self.deliveries.where(F.col(self.key).isNotNull())
-            .repartition(self.key)
+            .repartition(*([tasks] if tasks else []), self.key)
             .groupBy(self.key, LANDED_AT, SOURCE_FILE)
             .agg(F.min(row).alias("_row"), F.max(row).alias("_hi"), F.count(F.lit(1)).alias("_rows"))
             .withColumn("_conflict", ~F.col("_row").eqNullSafe(F.col("_hi")))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.scalar import full_name, line_revenue, parse_iso_date
-from strata.operators.joins import lookup, stream_lookup_condition
+from strata.operators.joins import dealt_out, lookup, stream_lookup_condition, tasks_for
 from strata.specs import LANDED_AT, SOURCE_FILE
 
 ORDERS_ENRICHED_COLUMNS = [
@@ -71,39 +71,42 @@ def clean_categories(categories: DataFrame) -> DataFrame:
     return categories.withColumnRenamed("DescriptionText", "Description")
 
 
-def orders_enriched(order_headers: DataFrame, customers: DataFrame, employees: DataFrame, shippers: DataFrame) -> DataFrame:
-    """One row per order row with its customer, employee and shipper looked up by key."""
+def orders_enriched(order_headers: DataFrame, customers: DataFrame, employees: DataFrame, shippers: DataFrame, even: bool = False) -> DataFrame:
+    """One row per order row with its customer, employee and shipper looked up by key; see ``dealt_out`` for ``even``."""
     cond = stream_lookup_condition() if _stream(order_headers) else None
-    o = clean_orders(order_headers)
+    tasks = None if cond is not None else tasks_for(order_headers)
+    o = clean_orders(dealt_out(order_headers, tasks) if even else order_headers)
     o = lookup(o, clean_customers(customers), "CustomerID", columns={
         "CustomerName": "CustomerName", "ContactName": "ContactName", "City": "CustomerCity", "Country": "CustomerCountry",
-    }, condition=cond)
+    }, condition=cond, tasks=tasks)
     o = lookup(o, clean_employees(employees), "EmployeeID", columns={"FullName": "EmployeeName"}, fixed_size=True,
                condition=cond)
     o = lookup(o, shippers, "ShipperID", columns=["ShipperName"], fixed_size=True, condition=cond)
     return o.select(*ORDERS_ENRICHED_COLUMNS, *_extra(order_headers))
 
 
-def order_items_enriched(ordersdetails: DataFrame, products: DataFrame, categories: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """One row per order line with product, category and supplier looked up and LineRevenue computed."""
+def order_items_enriched(ordersdetails: DataFrame, products: DataFrame, categories: DataFrame, suppliers: DataFrame, even: bool = False) -> DataFrame:
+    """One row per order line with product, category and supplier looked up and LineRevenue computed; see ``dealt_out`` for ``even``."""
     cond = stream_lookup_condition() if _stream(ordersdetails) else None
-    i = lookup(ordersdetails, clean_products(products), "ProductID", columns={
+    tasks = None if cond is not None else tasks_for(ordersdetails)
+    i = lookup(dealt_out(ordersdetails, tasks) if even else ordersdetails, clean_products(products), "ProductID", columns={
         "ProductName": "ProductName", "Unit": "Unit", "Price": "Price", "CategoryID": "__CategoryID",
         "SupplierID": "__SupplierID",
-    }, condition=cond)
+    }, condition=cond, tasks=tasks)
     i = lookup(i, clean_categories(categories), "__CategoryID", "CategoryID",
                columns=["CategoryName", "Description"], fixed_size=True, condition=cond)
     i = lookup(i, clean_suppliers(suppliers), "__SupplierID", "SupplierID", columns={
         "SupplierName": "SupplierName", "City": "SupplierCity", "Country": "SupplierCountry",
-    }, condition=cond)
+    }, condition=cond, tasks=tasks)
     i = i.withColumn("LineRevenue", line_revenue("Price", "Quantity"))
     return i.select(*ORDER_ITEMS_COLUMNS, *_extra(ordersdetails))
 
 
-def sales_master(items: DataFrame, orders: DataFrame) -> DataFrame:
+def sales_master(items: DataFrame, orders: DataFrame, tasks: int | None = None) -> DataFrame:
     """Each order line with its order header's date, customer, employee and shipper attached.
 
     A fact-to-fact join on OrderID: shuffled on both sides at scale, NULL or
-    unknown OrderIDs keep the line with NULL header columns.
+    unknown OrderIDs keep the line with NULL header columns.  ``tasks`` is the
+    number of parts of the join.
     """
-    return lookup(items, orders, "OrderID", columns=ORDER_HEADER_ATTACHED)
+    return lookup(items, orders, "OrderID", columns=ORDER_HEADER_ATTACHED, tasks=tasks)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.scalar import MONEY, month_label, utc_date
 from strata.operators import quality, sketches
+from strata.operators.joins import tasks_for
 from strata.operators.replay import DeliveryReplay
 from strata.plans import cube, dashboard, forecast, gold, history, landing_reports, releases, silver, withdrawal
 from strata.plans.raw import RawLayer
@@ -71,16 +72,16 @@ def bronze_suppliers_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- silver ---------------------------------------------------------------
-def orders_enriched_from(raw: RawLayer) -> DataFrame:
-    return silver.orders_enriched(*(raw.state(t) for t in ORDER_TABLES))
+def orders_enriched_from(raw: RawLayer, even: bool = False) -> DataFrame:
+    return silver.orders_enriched(*(raw.state(t) for t in ORDER_TABLES), even=even)
 
 
-def order_items_enriched_from(raw: RawLayer) -> DataFrame:
-    return silver.order_items_enriched(*(raw.state(t) for t in ITEM_TABLES))
+def order_items_enriched_from(raw: RawLayer, even: bool = False) -> DataFrame:
+    return silver.order_items_enriched(*(raw.state(t) for t in ITEM_TABLES), even=even)
 
 
 def sales_master_from(raw: RawLayer) -> DataFrame:
-    return silver.sales_master(order_items_enriched_from(raw), orders_enriched_from(raw))
+    return silver.sales_master(order_items_enriched_from(raw), orders_enriched_from(raw), tasks_for(raw.state("ordersdetails")))
 
 
 def silver_orders_enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +146,7 @@ def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
 def gold_mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder, None)
     items = order_items_enriched_from(raw)
-    master = silver.sales_master(items, orders_enriched_from(raw))
+    master = silver.sales_master(items, orders_enriched_from(raw), tasks_for(raw.state("ordersdetails")))
     return gold.mart_reconciliation(gold.all_marts(items, master), items)
 
 
