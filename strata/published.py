@@ -106,7 +106,7 @@ def gold_sales_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_product_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.product_performance(silver_order_items_enriched(spark, folder))
+    return gold.product_performance(order_items_enriched_from(_raw(spark, folder, ITEM_TABLES), even=True))
 
 
 def gold_customer_geography(spark: SparkSession, folder: str) -> DataFrame:
