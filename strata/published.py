@@ -207,7 +207,8 @@ def expect_order_items_rules(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine table of orders, written together with the table of valid ones."""
     store = WarehouseStore(spark, work_dir(spark, "judged"))
-    _, bad = quality.write_split(store, "silver", "orders_judged", silver_orders_enriched(spark, folder), quality.order_rules())
+    orders = orders_enriched_from(_raw(spark, folder, ORDER_TABLES), even=True)
+    _, bad = quality.write_split(store, "silver", "orders_judged", orders, quality.order_rules())
     return bad
 
 
