@@ -226,7 +226,8 @@ QUARANTINED_ITEM_COLUMNS = [
 def quarantine_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine table of order lines, written together with the table of valid ones."""
     store = WarehouseStore(spark, work_dir(spark, "judged"))
-    _, bad = quality.write_split(store, "silver", "order_items_judged", silver_order_items_enriched(spark, folder), quality.order_item_rules())
+    items = order_items_enriched_from(_raw(spark, folder, ITEM_TABLES), even=True)
+    _, bad = quality.write_split(store, "silver", "order_items_judged", items, quality.order_item_rules())
     return bad.select(*QUARANTINED_ITEM_COLUMNS, "LandedAt", "failed_rules")
 
 
