@@ -62,7 +62,8 @@ def test_lookup_spreads_the_rows_of_a_large_table(spark, small_parts, no_broadca
 
 
 def test_wide_rows_are_made_in_even_parts(spark, small_parts):
-    tables = {t: spark.createDataFrame([], s.schema()) for t, s in TABLES.items()}
+    # One row without any value each: small enough to be broadcast, so that the lines stay as they were dealt out.
+    tables = {t: spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in s.schema()]) for t, s in TABLES.items()}
     one_file = _lines(spark).coalesce(1)
     items = silver.order_items_enriched(one_file, tables["products"], tables["categories"], tables["suppliers"], even=True)
     assert _largest_part(items) < 250 < _largest_part(one_file)
