@@ -23,7 +23,9 @@ def read_landed(spark: SparkSession, folder: str, table: str | TableSpec) -> Dat
     missing = [c for c in spec.all_columns if c not in df.columns]
     if missing:
         raise ValueError(f"{spec.name}: landed data lacks columns {missing}")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema().fields])
+    # A column that has its type already is taken as it is: a renamed copy could keep plans that read a table twice from sharing a shuffle.
+    return df.select(*[F.col(f.name) if df.schema[f.name].dataType == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name)
+                       for f in spec.schema().fields])
 
 
 def read_all_landed(spark: SparkSession, folder: str, tables=None) -> dict[str, DataFrame]:
