@@ -161,8 +161,10 @@ class DeliveryReplay:
         base = self._stored_rows
         if base is None:
             base = self.stored.count() if self.stored is not None else 0
+        # Null-safe, so that no filter on the names keeps the rejected deliveries from sharing the shuffle of the new keys.
+        rejected = self.rejected.select(*[F.col(c).alias(f"_{c}") for c in _DELIVERY], F.lit(True).alias("_rejected"))
         summary = (
-            incoming.join(self.rejected.withColumn("_rejected", F.lit(True)), _DELIVERY, "left")
+            incoming.join(rejected, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in _DELIVERY], "left")
             .join(new_keys, _DELIVERY, "left")
             .join(new_nulls, _DELIVERY, "left")
             .select(

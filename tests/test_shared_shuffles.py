@@ -43,3 +43,10 @@ def test_versions_and_rejected_deliveries_share_one_shuffle(replay, fixed_plans)
     assert versions.count() == 50
     # The rows with a key are read once, those without one once more.
     assert _plan(versions).count("FileScan") == 2
+
+
+def test_load_report_shares_one_shuffle_of_the_landed_rows(replay, fixed_plans):
+    report = replay.report()
+    assert report.agg(F.sum("new_rows")).first()[0] == 50
+    # File names alone are read once more for the incoming rows.
+    assert _plan(report).count("FileScan") == 3
