@@ -1,4 +1,4 @@
-"""Landed rows are shuffled once for all that a replay does with them."""
+"""Landed rows are shuffled once for all that a replay does with them, and order lines while they are narrow."""
 
 import datetime as dt
 
@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.replay import DeliveryReplay
+from strata.plans import silver
 from strata.plans.history import keyed_versions
 from strata.sources.landing import read_landed
 from strata.specs import TABLES
@@ -50,3 +51,16 @@ def test_load_report_shares_one_shuffle_of_the_landed_rows(replay, fixed_plans):
     assert report.agg(F.sum("new_rows")).first()[0] == 50
     # File names alone are read once more for the incoming rows.
     assert _plan(report).count("FileScan") == 3
+
+
+def test_lines_meet_their_orders_before_their_products(spark, fixed_plans):
+    t = {name: _rows(spark, name, n) for name, n in (("ordersdetails", 20), ("products", 11), ("categories", 12), ("suppliers", 13))}
+    orders = spark.range(7).select(F.col("id").alias("OrderID"), *[F.concat(F.lit(c), "id").alias(c) for c in silver.ORDER_HEADER_ATTACHED])
+    lines, *products = t.values()
+    master = silver.sales_master_of_lines(lines, orders, *products)
+    expected = silver.sales_master(silver.order_items_enriched(lines, *products), orders)
+    assert master.columns == expected.columns
+    assert sorted(master.collect(), key=str) == sorted(expected.collect(), key=str)
+    assert master.where("CustomerName is not null").count() == 7
+    plan = _plan(master)
+    assert plan.index("Range (0, 7,") < plan.index("Range (0, 11,")
