@@ -53,12 +53,14 @@ def lookup(
     fixed_size: bool = False,
     condition: Column | None = None,
     tasks: int | None = None,
+    salt: Sequence[str] = (),
 ) -> DataFrame:
     """Left-join ``dim`` onto ``fact`` by equal non-NULL keys, adding renamed columns.
 
     ``columns`` maps dimension column -> output name (or lists names kept as is).
     ``condition`` is an extra predicate over the aliased sides ``f`` and ``d``.
     ``tasks`` is the number of parts of the join, if it is not broadcast: the dimension is dealt out so and the facts follow.
+    ``salt`` names the columns that spread rows with a NULL key, see ``spread_null_keys``.
     Every fact row is kept; a NULL or unknown key gives NULLs; several matching
     dimension rows repeat the fact row.
     """
@@ -73,16 +75,19 @@ def lookup(
         d = F.broadcast(d)
     elif tasks:
         d = d.repartition(tasks, "__k")
-    f = spread_null_keys(fact, fact_key).alias("f")
+    f = spread_null_keys(fact, fact_key, salt).alias("f")
     d = d.alias("d")
     cond = (F.col("f.__nk") == F.col("d.__nk")) & (F.col("f.__jk") == F.col("d.__k"))
     if condition is not None:
         cond = cond & condition
     joined = f.join(d, cond, "left")
-    return joined.select(*[F.col(f"f.{c}") for c in fact.columns], *[F.col(f"d.{dst}") for dst in mapping.values()])
+    # The join column tells the key, so a shuffle need not move it twice.
+    key = F.when(~F.col("f.__nk"), F.col("f.__jk")).cast(fact.schema[fact_key].dataType).alias(fact_key)
+    kept = [key if c == fact_key and not fixed_size else F.col(f"f.{c}") for c in fact.columns]
+    return joined.select(*kept, *[F.col(f"d.{dst}") for dst in mapping.values()])
 
 
-def spread_null_keys(fact: DataFrame, key: str) -> DataFrame:
+def spread_null_keys(fact: DataFrame, key: str, salt: Sequence[str] = ()) -> DataFrame:
     """Add join columns (__nk, __jk) that keep rows with a NULL ``key`` out of any single partition.
 
     A NULL key never matches, yet a plain equi-join hashes every such row to
@@ -90,10 +95,12 @@ def spread_null_keys(fact: DataFrame, key: str) -> DataFrame:
     nothing) and a deterministic salt from their own values as __jk, which
     spreads them over all partitions of the shuffle.  Whole numbers (the other
     keys and quantities) are enough for that; text would have to be carried
-    along for it by plans that need none.
+    along for it by plans that need none.  ``salt`` names fewer columns, for
+    lookups that follow another one: its shuffle then carries only these.
     """
     k = F.col(key)
-    return fact.withColumns({"__nk": k.isNull(), "__jk": F.when(k.isNull(), _numbers_hash(fact)).otherwise(k.cast("bigint"))})
+    salted = F.xxhash64(*salt) if salt else _numbers_hash(fact)
+    return fact.withColumns({"__nk": k.isNull(), "__jk": F.when(k.isNull(), salted).otherwise(k.cast("bigint"))})
 
 
 def stream_lookup_condition() -> Column:

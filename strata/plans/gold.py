@@ -14,21 +14,19 @@ from strata.functions.scalar import month_label
 from strata.operators.measures import group_measures, orders, quantity, revenue, with_line_mean
 
 
-def _month_keys(df: DataFrame) -> DataFrame:
-    d = F.col("OrderDate")
-    return df.withColumns({"Year": F.year(d), "Month": F.month(d), "YearMonth": month_label(d)})
-
-
 def sales_overview(master: DataFrame) -> DataFrame:
-    """Revenue, orders, items and mean line revenue per calendar month of the order date."""
+    """Revenue, orders, items and mean line revenue per calendar month of the order date.
+
+    Orders are counted by the month's first day alone; year, month and label are added to the result.
+    """
     out = with_line_mean(
-        _month_keys(master),
-        ["Year", "Month", "YearMonth"],
+        master.withColumn("first_day", F.trunc("OrderDate", "month")),
+        ["first_day"],
         {"TotalRevenue": revenue(), "TotalOrders": orders(), "TotalItemsSold": quantity()},
         "AvgOrderValue",
     )
     return out.select(
-        F.col("Year").cast("int"), F.col("Month").cast("int"), "YearMonth",
+        F.year("first_day").alias("Year"), F.month("first_day").alias("Month"), month_label("first_day").alias("YearMonth"),
         "TotalRevenue", "TotalOrders", "TotalItemsSold", "AvgOrderValue",
     )
 

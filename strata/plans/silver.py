@@ -27,6 +27,9 @@ ORDER_HEADER_ATTACHED = [
     "OrderDate", "CustomerName", "ContactName", "CustomerCity", "CustomerCountry", "EmployeeName", "ShipperName",
 ]
 
+#: What spreads order lines without a product, category or supplier: columns that most plans move anyway.
+_LINE_SALT = ["OrderID", "Quantity"]
+
 
 def _stream(df: DataFrame) -> bool:
     return "run_date" in df.columns
@@ -80,8 +83,8 @@ def orders_enriched(order_headers: DataFrame, customers: DataFrame, employees: D
         "CustomerName": "CustomerName", "ContactName": "ContactName", "City": "CustomerCity", "Country": "CustomerCountry",
     }, condition=cond, tasks=tasks)
     o = lookup(o, clean_employees(employees), "EmployeeID", columns={"FullName": "EmployeeName"}, fixed_size=True,
-               condition=cond)
-    o = lookup(o, shippers, "ShipperID", columns=["ShipperName"], fixed_size=True, condition=cond)
+               condition=cond, salt=["OrderID"])
+    o = lookup(o, shippers, "ShipperID", columns=["ShipperName"], fixed_size=True, condition=cond, salt=["OrderID"])
     return o.select(*ORDERS_ENRICHED_COLUMNS, *_extra(order_headers))
 
 
@@ -97,12 +100,12 @@ def _with_products(lines: DataFrame, products: DataFrame, categories: DataFrame,
     i = lookup(lines, clean_products(products), "ProductID", columns={
         "ProductName": "ProductName", "Unit": "Unit", "Price": "Price", "CategoryID": "__CategoryID",
         "SupplierID": "__SupplierID",
-    }, condition=cond, tasks=tasks)
+    }, condition=cond, tasks=tasks, salt=_LINE_SALT)
     i = lookup(i, clean_categories(categories), "__CategoryID", "CategoryID",
-               columns=["CategoryName", "Description"], fixed_size=True, condition=cond)
+               columns=["CategoryName", "Description"], fixed_size=True, condition=cond, salt=_LINE_SALT)
     i = lookup(i, clean_suppliers(suppliers), "__SupplierID", "SupplierID", columns={
         "SupplierName": "SupplierName", "City": "SupplierCity", "Country": "SupplierCountry",
-    }, condition=cond, tasks=tasks)
+    }, condition=cond, tasks=tasks, salt=_LINE_SALT)
     i = i.withColumn("LineRevenue", line_revenue("Price", "Quantity"))
     return i.select(*ORDER_ITEMS_COLUMNS, *_extra(lines), *[c for c in ORDER_HEADER_ATTACHED if c in lines.columns])
 

@@ -64,3 +64,33 @@ def test_lines_meet_their_orders_before_their_products(spark, fixed_plans):
     assert master.where("CustomerName is not null").count() == 7
     plan = _plan(master)
     assert plan.index("Range (0, 7,") < plan.index("Range (0, 11,")
+
+
+def _moved(df) -> list[set[str]]:
+    """The columns that each shuffle of a plan moves."""
+    found, nodes = [], [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            found.append({c.split("#")[0] for c in node.output().mkString(",").split(",")})
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return found
+
+
+@pytest.fixture
+def no_broadcast(spark, fixed_plans):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_lines_move_only_what_their_revenue_needs(spark, no_broadcast):
+    t = [_rows(spark, name, 9) for name in ("ordersdetails", "products", "categories", "suppliers")]
+    orders = spark.range(7).select(F.col("id").alias("OrderID"), *[F.lit(c).alias(c) for c in silver.ORDER_HEADER_ATTACHED])
+    revenue = silver.sales_master_of_lines(t[0], orders, *t[1:]).select("OrderDate", "LineRevenue")
+    assert revenue.count() == 9
+    lines = [columns for columns in _moved(revenue) if "Quantity" in columns]
+    assert len(lines) >= 2 and not any("OrderDetailID" in columns for columns in lines)
+    # On the way to the orders the join column stands for the key itself.
+    assert [columns for columns in lines if "ProductID" in columns and "OrderID" not in columns]
