@@ -150,10 +150,13 @@ def late_lines_by_month(master: DataFrame, ordersdetails: DeliveryReplay) -> Dat
     """Per order month: how many lines were first stored after the month closed, and their revenue.
 
     A line re-sent or corrected after the close is not late.  A line without a key counts by its own landing.
+    Only lines whose stored version landed after the close can be late, and only those stored more than once have an earlier
+    landing to look up.  So the lookup moves these few lines and not all.
     """
-    first = ordersdetails.applied.groupBy(ordersdetails.key).agg(F.min(LANDED_AT).alias("first_stored"))
-    lines = lookup(master.where("OrderDate is not null"), first, ordersdetails.key, columns=["first_stored"])
-    late = lines.where(F.coalesce("first_stored", LANDED_AT) >= month_close(F.col("OrderDate")))
+    after_close = lambda landed: landed >= month_close(F.col("OrderDate"))
+    landings = ordersdetails.applied.groupBy(ordersdetails.key).agg(F.min(LANDED_AT).alias("first_stored"), F.max(LANDED_AT).alias("last_stored"))
+    lines = lookup(master.where(after_close(F.col(LANDED_AT))), landings.where("first_stored < last_stored"), ordersdetails.key, columns=["first_stored"])
+    late = lines.where(after_close(F.coalesce("first_stored", LANDED_AT)))
     return late.groupBy(month_label("OrderDate").alias("YearMonth")).agg(
         F.count("*").alias("late_lines"), revenue("LineRevenue").alias("late_revenue"))
 

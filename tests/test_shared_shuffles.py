@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.replay import DeliveryReplay
 from strata.plans import silver
-from strata.plans.history import keyed_versions
+from strata.plans.history import keyed_versions, late_lines_by_month
 from strata.sources.landing import read_landed
 from strata.specs import TABLES
 
@@ -94,3 +94,16 @@ def test_lines_move_only_what_their_revenue_needs(spark, no_broadcast):
     assert len(lines) >= 2 and not any("OrderDetailID" in columns for columns in lines)
     # On the way to the orders the join column stands for the key itself.
     assert [columns for columns in lines if "ProductID" in columns and "OrderID" not in columns]
+
+
+def test_only_lines_landed_after_the_close_are_looked_up(spark, no_broadcast):
+    spec = TABLES["ordersdetails"]
+    early, late, later = (dt.datetime(2024, m, 5) for m in (1, 2, 3))
+    rows = [(i, 1, 1, 1, "a", early) for i in range(20)] + [(1, 1, 1, 2, "b", late), (30, 1, 1, 1, "b", late), (30, 1, 1, 1, "c", later)]
+    spark.createDataFrame(rows, spec.schema()).createOrReplaceTempView("landed_lines")
+    replay = DeliveryReplay(spark.table("landed_lines"), spec)
+    master = replay.state().selectExpr("*", "date'2024-01-31' as OrderDate", "cast(10 as decimal(38,2)) as LineRevenue")
+    counts = late_lines_by_month(master, replay)
+    assert [(r[0], r[1], float(r[2])) for r in counts.collect()] == [("2024-01", 1, 10.0)]
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert "first_stored" in plan and "last_stored" in plan
