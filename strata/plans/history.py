@@ -67,7 +67,7 @@ def late_rows_by_month(master: DataFrame) -> DataFrame:
 
 def repricing_impact_by_month(master: DataFrame, price_history: DataFrame) -> DataFrame:
     """Per order month: revenue at current prices and at the price in force when each line landed."""
-    lines = master.where(F.col("OrderDate").isNotNull()).withColumn("YearMonth", month_label("OrderDate"))
+    lines = master.where(F.col("OrderDate").isNotNull()).select("OrderDate", "ProductID", "Quantity", "Price", LANDED_AT)
     h = price_history.select(
         F.col("ProductID").alias("__pid"), F.col("Price").alias("__price"), "valid_from", "valid_to"
     ).alias("h")
@@ -78,8 +78,9 @@ def repricing_impact_by_month(master: DataFrame, price_history: DataFrame) -> Da
         & (F.col("h.valid_to").isNull() | (F.col("h.valid_to") > F.col(f"l.{LANDED_AT}")))
     )
     priced = l.join(h, cond, "left").select("l.*", F.col("h.__price").alias("PriceAtLanding"))
-    return priced.groupBy("YearMonth").agg(
-        revenue("LineRevenue").alias("revenue_current"),
+    # Dates, prices and quantities are moved to the price history; labels and sums of money, which are wider, are formed after it.
+    return priced.groupBy(month_label("OrderDate").alias("YearMonth")).agg(
+        F.sum(line_revenue("Price", "Quantity")).cast(MONEY).alias("revenue_current"),
         F.sum(line_revenue("PriceAtLanding", "Quantity")).cast(MONEY).alias("revenue_at_landing"),
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.replay import DeliveryReplay
 from strata.plans import silver
-from strata.plans.history import keyed_versions, late_lines_by_month
+from strata.plans.history import keyed_versions, late_lines_by_month, repricing_impact_by_month
 from strata.sources.landing import read_landed
 from strata.specs import TABLES
 
@@ -107,3 +107,14 @@ def test_only_lines_landed_after_the_close_are_looked_up(spark, no_broadcast):
     assert [(r[0], r[1], float(r[2])) for r in counts.collect()] == [("2024-01", 1, 10.0)]
     plan = counts._jdf.queryExecution().optimizedPlan().toString()
     assert "first_stored" in plan and "last_stored" in plan
+
+
+def test_lines_reach_the_price_history_without_labels_and_sums(spark, no_broadcast):
+    lines = _rows(spark, "ordersdetails", 5).selectExpr("*", "date'2024-01-31' as OrderDate", "cast(3 as decimal(12,2)) as Price",
+                                                        "cast(3 * Quantity as decimal(38,2)) as LineRevenue")
+    prices = spark.range(4).selectExpr("id as ProductID", "cast(2 as decimal(12,2)) as Price", "timestamp'2023-01-01' as valid_from",
+                                       "cast(null as timestamp) as valid_to")
+    impact = repricing_impact_by_month(lines, prices)
+    assert [(r[0], float(r[1]), float(r[2])) for r in impact.collect()] == [("2024-01", 30.0, 12.0)]
+    moved = [columns for columns in _moved(impact) if "Quantity" in columns]
+    assert moved and not any(columns & {"YearMonth", "LineRevenue"} for columns in moved)
