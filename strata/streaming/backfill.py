@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.plans import gold, silver
+from strata.plans import cube, gold, silver
 from strata.sources.store import WarehouseStore
 from strata.specs import GOLD_TABLES, LANDED_AT, SILVER_TABLES, SOURCE_FILE, TABLES
 from strata.streaming.runs import StreamedTables
@@ -47,7 +47,10 @@ def refreshed(s: StreamedTables, store: WarehouseStore) -> DataFrame:
     store.write("silver", "orders_enriched", s.orders())
     store.write("silver", "order_items_enriched", s.order_items())
     orders, items = (store.read("silver", t) for t in SILVER_TABLES)
-    for name, mart in gold.all_marts(items, silver.sales_master(items, orders)).items():
+    # Lines are summed up by order and joined with their orders once; the four marts that need both are read from the result.
+    store.write("checked", "header_groups", cube.header_groups(items, orders, several_headers=True))
+    marts = cube.header_marts(store.read("checked", "header_groups")) | {"product_performance": gold.product_performance(items)}
+    for name, mart in marts.items():
         store.write("gold", name, mart)
     parts = [("bronze", t, s.appended(t)) for t in TABLES]
     parts += [(layer, t, store.read(layer, t)) for layer, names in (("silver", SILVER_TABLES), ("gold", GOLD_TABLES)) for t in names]

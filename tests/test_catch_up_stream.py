@@ -4,6 +4,8 @@ import datetime as dt
 import tempfile
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from strata.operators import quality
 from strata.plans import cube, gold, silver
 from strata.published import silver_order_items_enriched, silver_orders_enriched
@@ -53,6 +55,16 @@ def test_marts_from_one_pass_equal_single_ones(spark, sf0001):
         assert spark_rows(mart) == spark_rows(single[name]), name
 
 
+def test_marts_of_orders_with_several_headers(spark, sf0001):
+    items, orders = silver_order_items_enriched(spark, sf0001), silver_orders_enriched(spark, sf0001)
+    # Made up: every third order comes again with another shipper, every ninth as it was.
+    again = orders.where("OrderID % 3 = 0").withColumn("ShipperName", F.when(F.col("OrderID") % 9 > 0, "Other").otherwise(F.col("ShipperName")))
+    orders = orders.unionByName(again)
+    single = gold.all_marts(items, silver.sales_master(items, orders))
+    for name, mart in cube.header_marts(cube.header_groups(items, orders, several_headers=True).persist()).items():
+        assert spark_rows(mart) == spark_rows(single[name]), name
+
+
 def test_valid_and_quarantined_rows_are_the_input(spark, sf0001):
     items = silver_order_items_enriched(spark, sf0001)
     valid, bad = quality.write_split(WarehouseStore(spark, tempfile.mkdtemp(prefix="wh-")), "silver", "items", items, quality.order_item_rules())
